@@ -48,3 +48,33 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (used to flag a completed write)."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.create(jpath, True).close()
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of a table's files (names, sizes, modification times)."""
+    import hashlib
+
+    fs, jpath = _fs_and_path(spark, path)
+    it = fs.listFiles(jpath, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
