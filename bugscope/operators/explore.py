@@ -20,6 +20,11 @@ def value_counts(bugs: DataFrame, col: str) -> DataFrame:
     """
     counts = bugs.where(F.col(col).isNotNull()).groupBy(col) \
         .agg(F.count(F.lit(1)).alias("bug_rows"))
+    return rank_counts(counts, col)
+
+
+def rank_counts(counts: DataFrame, col: str) -> DataFrame:
+    """Share and position for an aggregated (value, bug_rows) table."""
     everything = Window.partitionBy()
     order = Window.orderBy(F.col("bug_rows").desc(), F.col(col).asc())
     return counts.select(
@@ -64,10 +69,21 @@ def backlog_kpis(bugs: DataFrame) -> DataFrame:
 
     Null severities stay in the denominator; no rows gives a null percent.
     """
-    return bugs.agg(
-        F.count_if(F.col(STATUS) == "Open").alias("open_bugs"),
-        (F.try_divide(F.count_if(F.col(SEVERITY) == "High").cast("double"),
-                      F.count(F.lit(1)).cast("double")) * F.lit(100.0)).alias("pct_high"))
+    return finish_backlog(backlog_counts(bugs))
+
+
+def backlog_counts(bugs: DataFrame) -> DataFrame:
+    """The additive counts behind the backlog KPIs (one row)."""
+    return bugs.agg(F.count_if(F.col(STATUS) == "Open").alias("open_bugs"),
+                    F.count_if(F.col(SEVERITY) == "High").alias("high_rows"),
+                    F.count(F.lit(1)).alias("rows"))
+
+
+def finish_backlog(counts: DataFrame) -> DataFrame:
+    return counts.select(
+        "open_bugs",
+        (F.try_divide(F.col("high_rows").cast("double"), F.col("rows").cast("double"))
+         * F.lit(100.0)).alias("pct_high"))
 
 
 def bugs_in_versions(bugs: DataFrame, versions: Sequence[str]) -> DataFrame:

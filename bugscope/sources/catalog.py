@@ -35,3 +35,20 @@ def read_app_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SCORING_REQUESTS)
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
+                      files_per_batch: int = 1) -> DataFrame:
+    """A table read as a stream of its Parquet files.
+
+    A table stored as a folder is watched as such; a table stored as one file
+    is watched through its folder with a file-name filter.
+    """
+    from bugscope.workspace import is_directory
+
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, file_name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", file_name).parquet(folder)

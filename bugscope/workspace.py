@@ -78,3 +78,8 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
         st = it.next()
         parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
