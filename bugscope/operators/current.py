@@ -18,7 +18,9 @@ def current_bugs(bugs: DataFrame) -> DataFrame:
 
     A single hash aggregation on ``bug_id`` keeps the maximum of a struct that
     starts with the ordering columns and carries the whole row, so the chosen
-    row's other columns come along with it. Rows with a null id are dropped.
+    row's other columns come along with it. Copies tied on the ordering
+    columns are settled by the remaining columns in table order (nulls
+    lowest), so the choice is deterministic. Rows with a null id are dropped.
     """
     rest = [c for c in BUG_COLUMNS if c not in CURRENT_ORDER and c != BUG_ID]
     best = F.max(F.struct(*[F.col(c) for c in CURRENT_ORDER + rest])).alias("best")

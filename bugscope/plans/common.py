@@ -40,7 +40,10 @@ current_ranked AS (
   SELECT *, row_number() OVER (
       PARTITION BY bug_id
       ORDER BY report_date DESC NULLS LAST, occurrences DESC NULLS LAST,
-               time_to_fix_days DESC NULLS LAST, status DESC NULLS LAST) AS rn_
+               time_to_fix_days DESC NULLS LAST, status DESC NULLS LAST,
+               app_version DESC NULLS LAST, module DESC NULLS LAST,
+               bug_description DESC NULLS LAST, severity DESC NULLS LAST,
+               release_date DESC NULLS LAST) AS rn_
   FROM loaded WHERE bug_id IS NOT NULL
 ),
 cur AS (
