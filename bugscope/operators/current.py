@@ -21,10 +21,15 @@ def current_bugs(bugs: DataFrame) -> DataFrame:
     row's other columns come along with it. Copies tied on the ordering
     columns are settled by the remaining columns in table order (nulls
     lowest), so the choice is deterministic. Rows with a null id are dropped.
+
+    A maximum over a struct cannot use the hash aggregate, so the rows are
+    hash-partitioned on ``bug_id`` first: the aggregate then sorts each
+    partition once instead of sorting before and after the shuffle.
     """
     rest = [c for c in BUG_COLUMNS if c not in CURRENT_ORDER and c != BUG_ID]
     best = F.max(F.struct(*[F.col(c) for c in CURRENT_ORDER + rest])).alias("best")
     return (bugs.where(F.col(BUG_ID).isNotNull())
+            .repartition(BUG_ID)
             .groupBy(BUG_ID).agg(best)
             .select(BUG_ID, *[F.col(f"best.{c}").alias(c) for c in BUG_COLUMNS if c != BUG_ID]))
 

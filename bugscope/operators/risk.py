@@ -48,13 +48,13 @@ def module_stats(bugs: DataFrame, by: Sequence[str] = (),
 def with_group_range(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Attach ``<col>_min`` and ``<col>_max`` over each ``by`` group (or all rows).
 
-    ``df`` is an aggregated table. The range table has one row per group; with
-    no group it is a single row and is broadcast.
+    ``df`` is an aggregated table (one row per module, or per version and
+    module), so the window runs over a small table and the bug rows are not
+    scanned a second time.
     """
-    aggs = [F.min(c).alias(f"{c}_min") for c in cols] + [F.max(c).alias(f"{c}_max") for c in cols]
-    if not by:
-        return df.crossJoin(F.broadcast(df.agg(*aggs)))
-    return df.join(df.groupBy(*by).agg(*aggs), on=list(by), how="left")
+    group = Window.partitionBy(*by)
+    return df.select("*", *[F.min(c).over(group).alias(f"{c}_min") for c in cols],
+                     *[F.max(c).over(group).alias(f"{c}_max") for c in cols])
 
 
 def score_risk(stats: DataFrame, by: Sequence[str] = (),
