@@ -22,14 +22,13 @@ def current_bugs(bugs: DataFrame) -> DataFrame:
     columns are settled by the remaining columns in table order (nulls
     lowest), so the choice is deterministic. Rows with a null id are dropped.
 
-    A maximum over a struct cannot use the hash aggregate, so the rows are
-    hash-partitioned on ``bug_id`` first: the aggregate then sorts each
-    partition once instead of sorting before and after the shuffle.
+    The aggregate is partial on each map task, so many copies of one id (a
+    hot id may hold a large share of the rows) collapse before the shuffle;
+    the result is hash-partitioned on ``bug_id`` for later per-bug steps.
     """
     rest = [c for c in BUG_COLUMNS if c not in CURRENT_ORDER and c != BUG_ID]
     best = F.max(F.struct(*[F.col(c) for c in CURRENT_ORDER + rest])).alias("best")
     return (bugs.where(F.col(BUG_ID).isNotNull())
-            .repartition(BUG_ID)
             .groupBy(BUG_ID).agg(best)
             .select(BUG_ID, *[F.col(f"best.{c}").alias(c) for c in BUG_COLUMNS if c != BUG_ID]))
 
@@ -38,13 +37,12 @@ def duplicate_bug_ids(raw: DataFrame) -> DataFrame:
     """Bug ids on two or more rows, with the number of distinct full rows.
 
     Grouping treats nulls as equal and NaN as equal to NaN. The first
-    aggregation collapses identical rows; the second counts them per id.
-    Both group on a superset of ``bug_id``, so one shuffle on ``bug_id``
-    serves both.
+    aggregation collapses identical rows (map-side first, so exact copies of
+    a hot id never crowd one task); the second counts them per id, again
+    with partial aggregation.
     """
     cols = raw.columns
     return (raw.where(F.col(BUG_ID).isNotNull())
-            .repartition(BUG_ID)
             .groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .groupBy(BUG_ID).agg(F.sum("copies").alias("row_count"),
                                  F.count(F.lit(1)).alias("distinct_rows"))

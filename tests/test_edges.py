@@ -138,3 +138,18 @@ def test_profiles_count_nan_as_missing(spark):
     assert summary["occurrences"]["count"] == 1 and summary["occurrences"]["std"] is None
     assert summary["release_date"]["min"] == 19723.0 and summary["release_date"]["std"] is None
     assert not math.isnan(summary["occurrences"]["p50"])
+
+
+def test_hot_bug_id_and_repartitioning(spark):
+    # One id holds a third of the rows, with exact copies and re-reports.
+    rows = [("HOT", "1", "M", "x", "Low", "Open", i % 5, 1.0, None, f"2024-01-{1 + i % 28:02d}")
+            for i in range(300)]
+    rows += [(f"B{i}", "1", "M", "x", "Low", "Open", 1, 1.0, None, None) for i in range(600)]
+    raw = bug_frame(spark, rows)
+    bugs = load_bug_table(raw).bugs
+    a = {r["bug_id"]: r.asDict() for r in current_bugs(bugs).collect()}
+    b = {r["bug_id"]: r.asDict() for r in current_bugs(bugs.repartition(17)).collect()}
+    assert a == b and len(a) == 601
+    assert a["HOT"]["report_date"].day == 28 and a["HOT"]["occurrences"] == 4
+    dup = {r["bug_id"]: r for r in duplicate_bug_ids(raw.repartition(5)).collect()}
+    assert set(dup) == {"HOT"} and dup["HOT"]["row_count"] == 300 and dup["HOT"]["conflicting"]
