@@ -9,3 +9,6 @@ from bugscope.functions.scalar import (
     safe_ratio,
     severity_weight,
 )
+
+__all__ = ["coverage_tier", "minmax_norm", "percent_text", "risk_level", "round_half_even",
+           "safe_ratio", "severity_weight"]

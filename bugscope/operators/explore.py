@@ -109,3 +109,23 @@ def approx_distinct_bugs_by_module(bugs: DataFrame, rsd: float = 0.01) -> DataFr
             .groupBy(MODULE)
             .agg(F.approx_count_distinct(BUG_ID, rsd).cast("bigint").alias("distinct_bugs_est"),
                  F.count(F.lit(1)).alias("exact_rows")))
+
+
+def monthly_bug_inflow(bugs: DataFrame) -> DataFrame:
+    """Rows reported per module and calendar month of the report date."""
+    month = F.trunc(F.col("report_date"), "month").alias("report_month")
+    return (bugs.where(F.col(MODULE).isNotNull() & F.col("report_date").isNotNull())
+            .groupBy(MODULE, month).agg(F.count(F.lit(1)).alias("bug_rows")))
+
+
+def fix_time_by_severity(bugs: DataFrame) -> DataFrame:
+    """For Fixed bugs: count, mean, median and 90th percentile of the fix time per
+    (module, severity). Percentiles interpolate linearly; ``percentile`` keeps
+    one counter per distinct one-decimal day value."""
+    return (bugs.where((F.col(STATUS) == "Fixed") & F.col(MODULE).isNotNull()
+                       & F.col(SEVERITY).isNotNull() & F.col(FIX_DAYS).isNotNull())
+            .groupBy(MODULE, SEVERITY)
+            .agg(F.count(F.lit(1)).alias("fixed_bugs"),
+                 F.avg(FIX_DAYS).alias("mean_fix_days"),
+                 F.percentile(FIX_DAYS, 0.5).alias("median_fix_days"),
+                 F.percentile(FIX_DAYS, 0.9).alias("p90_fix_days")))

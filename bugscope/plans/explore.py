@@ -81,3 +81,28 @@ SELECT count(*) FILTER (WHERE status = 'Open') AS open_bugs,
        CASE WHEN count(*) = 0 THEN NULL
             ELSE CAST(count(*) FILTER (WHERE severity = 'High') AS DOUBLE) / count(*) * 100 END AS pct_high
 FROM loaded"""
+
+
+def monthly_bug_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bug rows per module and report month: the inflow trend over time."""
+    return X.monthly_bug_inflow(loaded_bugs(spark, data_dir))
+
+
+def fix_time_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fix-time statistics of Fixed bugs per module and severity."""
+    return X.fix_time_by_severity(loaded_bugs(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of monthly_bug_inflow.
+MONTHLY_BUG_INFLOW_SQL = "WITH " + LOADED_BUGS_SQL + """
+SELECT module, CAST(date_trunc('month', report_date) AS DATE) AS report_month, count(*) AS bug_rows
+FROM loaded WHERE module IS NOT NULL AND report_date IS NOT NULL GROUP BY ALL"""
+
+# Reference SQL (DuckDB) of fix_time_by_severity.
+FIX_TIME_BY_SEVERITY_SQL = "WITH " + LOADED_BUGS_SQL + """
+SELECT module, severity, count(*) AS fixed_bugs, avg(time_to_fix_days) AS mean_fix_days,
+       quantile_cont(time_to_fix_days, 0.5) AS median_fix_days,
+       quantile_cont(time_to_fix_days, 0.9) AS p90_fix_days
+FROM loaded
+WHERE status = 'Fixed' AND module IS NOT NULL AND severity IS NOT NULL AND time_to_fix_days IS NOT NULL
+GROUP BY module, severity"""

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bugscope.operators import explore as X
 from bugscope.operators import insights as I
@@ -66,9 +65,9 @@ def release_page(bugs: DataFrame, out_dir: str) -> DataFrame:
     risk = R.module_risk_scores(bugs)
     quality = write_table(V.version_quality(bugs), f"{out_dir}/version_quality")
     write_table(Q.reappearing_bugs(cur), f"{out_dir}/reappearing_bugs")
+    counts = X.backlog_counts(bugs)
     facts = write_table(
-        I.insight_facts(risk, quality, cur, X.backlog_kpis(bugs),
-                        bugs.agg(F.count(F.lit(1)).alias("rows"))),
+        I.insight_facts(risk, quality, cur, X.finish_backlog(counts), counts.select("rows")),
         f"{out_dir}/insight_facts")
     write_table(I.insight_messages(facts), f"{out_dir}/insight_messages")
     write_table(R.testing_priorities(risk), f"{out_dir}/testing_priorities")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bugscope.operators import explore as X
 from bugscope.operators import insights as I
@@ -43,9 +42,10 @@ def reappearing_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_from(bugs: DataFrame) -> DataFrame:
     """insight_facts over an already loaded bug table."""
+    counts = X.backlog_counts(bugs)
     return I.insight_facts(
         R.module_risk_scores(bugs), V.version_quality(bugs), _current(bugs),
-        X.backlog_kpis(bugs), bugs.agg(F.count(F.lit(1)).alias("rows")))
+        X.finish_backlog(counts), counts.select("rows"))
 
 
 def insight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
