@@ -41,11 +41,15 @@ def reappearing_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts_from(bugs: DataFrame) -> DataFrame:
-    """insight_facts over an already loaded bug table."""
-    counts = X.backlog_counts(bugs)
+    """insight_facts over an already loaded bug table.
+
+    The per-module and per-version tables are small and each feeds several
+    facts, so they are checkpointed once instead of being recomputed per fact.
+    """
+    counts = X.backlog_counts(bugs).checkpoint()
     return I.insight_facts(
-        R.module_risk_scores(bugs), V.version_quality(bugs), _current(bugs),
-        X.finish_backlog(counts), counts.select("rows"))
+        R.module_risk_scores(bugs).checkpoint(), V.version_quality(bugs).checkpoint(),
+        _current(bugs), X.finish_backlog(counts), counts.select("rows"))
 
 
 def insight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +106,36 @@ SELECT row_number() OVER (ORDER BY occurrences DESC, bug_id ASC) AS position,
 FROM cur, t
 WHERE status IN ('Open', 'Reopened') AND occurrences >= threshold - 1e-9
 ORDER BY occurrences DESC, bug_id ASC LIMIT 15"""
+
+
+def _insight_facts_sql() -> str:
+    from bugscope.plans.risk import _RISK_CTE
+
+    return "WITH " + CURRENT_BUGS_SQL + _RISK_CTE + _VERSION_STATS_CTE + """,
+k AS (SELECT count(*) FILTER (WHERE status = 'Open') AS open_bugs,
+             CASE WHEN count(*) = 0 THEN NULL
+                  ELSE CAST(count(*) FILTER (WHERE severity = 'High') AS DOUBLE) / count(*) * 100 END AS pct_high,
+             count(*) AS n
+      FROM loaded),
+r1 AS (SELECT module AS riskiest_module, risk_score AS riskiest_score FROM risk
+       WHERE risk_score IS NOT NULL ORDER BY rank LIMIT 1),
+mb AS (SELECT app_version AS most_bugs_version FROM vq WHERE total_bugs IS NOT NULL
+       ORDER BY total_bugs DESC, app_version LIMIT 1),
+ff AS (SELECT app_version AS fastest_fix_version FROM vq WHERE avg_fix_time IS NOT NULL
+       ORDER BY avg_fix_time, app_version LIMIT 1),
+hs AS (SELECT module AS hotspot_module, reopen_rate AS hotspot_rate FROM risk WHERE reopen_rate IS NOT NULL
+       ORDER BY reopen_rate DESC, module LIMIT 1),
+tb AS (SELECT bug_id AS top_bug_id, module AS top_bug_module, occurrences AS top_bug_occurrences FROM cur
+       WHERE occurrences IS NOT NULL ORDER BY occurrences DESC, bug_id LIMIT 1),
+bq AS (SELECT app_version AS best_quality_version FROM vq WHERE quality_score IS NOT NULL
+       ORDER BY quality_score DESC, app_version LIMIT 1)
+SELECT riskiest_module, riskiest_score, most_bugs_version, fastest_fix_version, hotspot_module,
+       hotspot_rate, top_bug_id, top_bug_module, top_bug_occurrences, open_bugs, pct_high,
+       best_quality_version
+FROM k LEFT JOIN r1 ON true LEFT JOIN mb ON true LEFT JOIN ff ON true LEFT JOIN hs ON true
+       LEFT JOIN tb ON true LEFT JOIN bq ON true
+WHERE k.n > 0"""
+
+
+# Reference SQL (DuckDB) of insight_facts.
+INSIGHT_FACTS_SQL = _insight_facts_sql()
