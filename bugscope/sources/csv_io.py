@@ -31,9 +31,10 @@ def write_bugs_csv(bugs: DataFrame, path: str) -> None:
 
     Columns carry the export's header names, dates are ``yyyy-MM-dd``, nulls
     are empty fields, and fields with commas, quotes or line breaks are quoted.
+    ``path`` must not exist yet.
     """
     out = bugs.select(*[F.col(c).alias(CSV_HEADERS[c]) for c in BUG_COLUMNS])
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
 def _null_tokens(col):

@@ -41,12 +41,13 @@ def stable_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return it read back.
+    """Write ``df`` as Parquet at ``path`` (which must not exist yet) and return
+    it read back.
 
     Reading back cuts the lineage, so later steps start from the stored rows
-    instead of recomputing the plan.
+    instead of recomputing the plan. Existing data is never replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -83,3 +84,25 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty if it does not exist)."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
+
+
+COMPLETE_MARK = "_COMPLETE"
+
+
+def new_attempt(path: str) -> str:
+    """A fresh attempt folder below ``path``; attempts are never overwritten."""
+    return f"{path}/attempt-{uuid.uuid4().hex}"
+
+
+def complete_attempts(spark: SparkSession, path: str) -> list[str]:
+    """Attempt folders below ``path`` that were marked complete, in name order."""
+    return [f"{path}/{name}" for name in list_children(spark, path)
+            if name.startswith("attempt-") and path_exists(spark, f"{path}/{name}/{COMPLETE_MARK}")]
