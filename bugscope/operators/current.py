@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bugscope.schema import (BUG_COLUMNS, BUG_ID, FIX_DAYS, OCCURRENCES,
                              REPORT_DATE, STATUS)
@@ -33,17 +34,36 @@ def current_bugs(bugs: DataFrame) -> DataFrame:
             .select(BUG_ID, *[F.col(f"best.{c}").alias(c) for c in BUG_COLUMNS if c != BUG_ID]))
 
 
+def row_fingerprint(df: DataFrame) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a whole row (128 bits together).
+
+    Values are normalised the way grouping compares them: every NaN is one
+    value and -0.0 equals 0.0. A null bitmap is hashed along with the values,
+    so a null never looks like a shifted value.
+    """
+    vals = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+        vals.append(c)
+    nulls = F.concat(*[F.when(F.col(f.name).isNull(), "1").otherwise("0") for f in df.schema.fields])
+    return F.xxhash64(nulls, *vals), F.hash(nulls, *vals).cast("bigint") * F.lit(4294967296) \
+        + F.hash(F.lit(7), nulls, *vals).cast("bigint")
+
+
 def duplicate_bug_ids(raw: DataFrame) -> DataFrame:
     """Bug ids on two or more rows, with the number of distinct full rows.
 
-    Grouping treats nulls as equal and NaN as equal to NaN. The first
-    aggregation collapses identical rows (map-side first, so exact copies of
-    a hot id never crowd one task); the second counts them per id, again
-    with partial aggregation.
+    Rows are compared through a 128-bit fingerprint (nulls equal, NaN equal
+    to NaN), so the shuffle carries (id, fingerprint) pairs instead of whole
+    rows with their long descriptions. Both aggregations are partial on each
+    map task, so copies of a hot id collapse before the shuffle.
     """
-    cols = raw.columns
+    h1, h2 = row_fingerprint(raw)
     return (raw.where(F.col(BUG_ID).isNotNull())
-            .groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+            .select(BUG_ID, h1.alias("__h1"), h2.alias("__h2"))
+            .groupBy(BUG_ID, "__h1", "__h2").agg(F.count(F.lit(1)).alias("copies"))
             .groupBy(BUG_ID).agg(F.sum("copies").alias("row_count"),
                                  F.count(F.lit(1)).alias("distinct_rows"))
             .where(F.col("row_count") >= 2)

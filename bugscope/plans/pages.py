@@ -21,18 +21,23 @@ from bugscope.operators import risk as R
 from bugscope.operators.current import current_bugs
 from bugscope.plans.profile import SUMMARY_COLUMNS
 from bugscope.schema import MODULE, SEVERITY, STATUS
-from bugscope.sources.bug_export import load_bug_table
 from bugscope.sources.catalog import read_bug_reports
 from bugscope.workspace import new_run_dir, write_table
 
 
 def load_once(spark: SparkSession, data_dir: str, out_dir: str,
               versions: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Write the raw rows, the typed bug table and its quarantine; return (raw, typed)."""
+    """Store the typed bug table and its quarantine in one pass; return (raw, typed).
+
+    With a version selection the selected rows are stored as well, so every
+    page reads them without filtering again.
+    """
+    from bugscope.plans.bugs import store_loaded
+
     raw = read_bug_reports(spark, data_dir)
-    loaded = load_bug_table(raw)
-    write_table(loaded.quarantine, f"{out_dir}/quarantine")
-    bugs = write_table(X.bugs_in_versions(loaded.bugs, versions), f"{out_dir}/bugs")
+    bugs = store_loaded(spark, data_dir, out_dir).bugs
+    if versions:
+        bugs = write_table(X.bugs_in_versions(bugs, versions), f"{out_dir}/selected_bugs")
     return raw, bugs
 
 

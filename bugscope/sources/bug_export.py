@@ -70,3 +70,35 @@ def load_bug_table(raw: DataFrame) -> LoadedBugs:
     through untouched; both dates become ``DATE``.
     """
     return LoadedBugs(type_bug_rows(raw), quarantine_bug_rows(raw))
+
+
+PROBLEM = "load_problem"
+_RAW_SUFFIX = "__raw"
+
+
+def tag_bug_rows(raw: DataFrame) -> DataFrame:
+    """Every raw row once, typed, with its raw dates and ``load_problem``
+    (the first date column that does not parse, null when the row is clean).
+
+    Writing this one table partitioned by ``load_problem`` stores the typed
+    table and the quarantine in a single pass over the export.
+    """
+    problem = bad_date_column(raw)
+    fix = F.col(FIX_DAYS)
+    return raw.select(
+        *[parse_date_strict(F.col(c)).alias(c) if c in DATE_COLUMNS
+          else F.when(problem.isNull(), nan_to_null(fix)).otherwise(fix).alias(c) if c == FIX_DAYS
+          else F.col(c)
+          for c in BUG_COLUMNS],
+        *[F.col(c).alias(c + _RAW_SUFFIX) for c in DATE_COLUMNS],
+        problem.alias(PROBLEM))
+
+
+def split_tagged(tagged: DataFrame) -> LoadedBugs:
+    """The typed table and the quarantine from a stored ``tag_bug_rows`` table;
+    filtering on the partition column reads only the matching folders."""
+    bugs = tagged.where(F.col(PROBLEM).isNull()).select(*BUG_COLUMNS)
+    quarantine = tagged.where(F.col(PROBLEM).isNotNull()).select(
+        *[F.col(c + _RAW_SUFFIX).alias(c) if c in DATE_COLUMNS else F.col(c) for c in BUG_COLUMNS],
+        F.col(PROBLEM).alias("failed_column"))
+    return LoadedBugs(bugs, quarantine)

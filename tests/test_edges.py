@@ -153,3 +153,16 @@ def test_hot_bug_id_and_repartitioning(spark):
     assert a["HOT"]["report_date"].day == 28 and a["HOT"]["occurrences"] == 4
     dup = {r["bug_id"]: r for r in duplicate_bug_ids(raw.repartition(5)).collect()}
     assert set(dup) == {"HOT"} and dup["HOT"]["row_count"] == 300 and dup["HOT"]["conflicting"]
+
+
+def test_single_pass_load_equals_direct_split(spark, data_root, scratch):
+    from bugscope.plans.bugs import store_loaded
+    from bugscope.sources.catalog import read_bug_reports
+    from tests.helpers import rows_of
+
+    folder = f"{data_root}/odd"
+    stored = store_loaded(spark, folder, f"{scratch}/single-pass")
+    direct = load_bug_table(read_bug_reports(spark, folder))
+    assert rows_of(stored.bugs.toPandas()) == rows_of(direct.bugs.toPandas())
+    assert rows_of(stored.quarantine.toPandas()) == rows_of(direct.quarantine.toPandas())
+    assert stored.bugs.count() + stored.quarantine.count() == read_bug_reports(spark, folder).count()
