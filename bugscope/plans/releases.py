@@ -13,6 +13,7 @@ from bugscope.plans.common import CURRENT_BUGS_SQL, LOADED_BUGS_SQL, loaded_bugs
 from bugscope.operators.current import current_bugs as _current
 from bugscope.schema import OCCURRENCES
 from bugscope.sources.catalog import read_app_releases
+from bugscope.workspace import cut_lineage
 
 
 def version_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +47,9 @@ def facts_from(bugs: DataFrame) -> DataFrame:
     The per-module and per-version tables are small and each feeds several
     facts, so they are checkpointed once instead of being recomputed per fact.
     """
-    counts = X.backlog_counts(bugs).checkpoint()
+    counts = cut_lineage(X.backlog_counts(bugs))
     return I.insight_facts(
-        R.module_risk_scores(bugs).checkpoint(), V.version_quality(bugs).checkpoint(),
+        cut_lineage(R.module_risk_scores(bugs)), cut_lineage(V.version_quality(bugs)),
         _current(bugs), X.finish_backlog(counts), counts.select("rows"))
 
 

@@ -106,3 +106,16 @@ def complete_attempts(spark: SparkSession, path: str) -> list[str]:
     """Attempt folders below ``path`` that were marked complete, in name order."""
     return [f"{path}/{name}" for name in list_children(spark, path)
             if name.startswith("attempt-") and path_exists(spark, f"{path}/{name}/{COMPLETE_MARK}")]
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder, computing it once.
+
+    A reliable checkpoint recomputes its input when it writes, unless the
+    input is cached; caching it for the duration of the checkpoint avoids
+    running the plan twice.
+    """
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
