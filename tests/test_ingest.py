@@ -75,3 +75,17 @@ def test_csv_round_trip(spark, scratch):
     write_bugs_csv(bugs, f"{scratch}/csv")
     back = read_bugs_csv(spark, f"{scratch}/csv")
     assert rows_of(back.toPandas()) == rows_of(bugs.toPandas())
+
+
+def test_upload_quality_report(spark):
+    from bugscope.plans.ingest import upload_quality
+
+    uploads = _uploads(spark, FILES)
+    current = load_bug_table(bug_frame(spark, [
+        ("BUG-1", "1.10.0", "Sign-In", "old", "High", "Open", 1, 1.0, None, None)])).bugs
+    got = {r["upload_id"]: r for r in upload_quality(uploads, parse_uploads(uploads), current).collect()}
+    assert (got[1]["data_lines"], got[1]["valid_lines"], got[1]["field_count"],
+            got[1]["bad_occurrences"], got[1]["updated_bugs"], got[1]["new_bugs"]) == (3, 1, 1, 1, 1, 0)
+    assert (got[2]["data_lines"], got[2]["quarantined_lines"], got[2]["bad_fix_time"],
+            got[2]["bad_release_date"], got[2]["missing_bug_id"], got[2]["updated_bugs"]) == (4, 3, 1, 1, 1, 1)
+    assert got[3]["valid_lines"] == 1 and got[3]["file_name"] == "f3.csv"
