@@ -10,6 +10,7 @@ from bugscope.operators import quantiles as Q
 from bugscope.operators import releases as V
 from bugscope.operators import risk as R
 from bugscope.plans.common import CURRENT_BUGS_SQL, LOADED_BUGS_SQL, loaded_bugs
+from bugscope.plans.risk import RISK_CTE
 from bugscope.operators.current import current_bugs as _current
 from bugscope.schema import OCCURRENCES
 from bugscope.sources.catalog import read_app_releases
@@ -110,9 +111,7 @@ ORDER BY occurrences DESC, bug_id ASC LIMIT 15"""
 
 
 def _insight_facts_sql() -> str:
-    from bugscope.plans.risk import _RISK_CTE
-
-    return "WITH " + CURRENT_BUGS_SQL + _RISK_CTE + _VERSION_STATS_CTE + """,
+    return "WITH " + CURRENT_BUGS_SQL + RISK_CTE + _VERSION_STATS_CTE + """,
 k AS (SELECT count(*) FILTER (WHERE status = 'Open') AS open_bugs,
              CASE WHEN count(*) = 0 THEN NULL
                   ELSE CAST(count(*) FILTER (WHERE severity = 'High') AS DOUBLE) / count(*) * 100 END AS pct_high,

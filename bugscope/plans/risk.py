@@ -61,7 +61,8 @@ MODULE_STATS_SQL = "WITH " + LOADED_BUGS_SQL + _MODULE_STATS_CTE + """
 SELECT module, total_bugs, total_occurrences, avg_severity, reopened_count, avg_fix_time, reopen_rate
 FROM stats"""
 
-_RISK_CTE = _MODULE_STATS_CTE + """,
+# DuckDB text of the scored module table ``risk``, built on ``loaded``.
+RISK_CTE = _MODULE_STATS_CTE + """,
 rng AS (
   SELECT min(total_occurrences) AS o0, max(total_occurrences) AS o1,
          min(avg_severity) AS s0, max(avg_severity) AS s1,
@@ -94,28 +95,28 @@ risk AS (
 )"""
 
 # Reference SQL (DuckDB) of module_risk_scores over a bug_reports view.
-MODULE_RISK_SCORES_SQL = "WITH " + LOADED_BUGS_SQL + _RISK_CTE + """
+MODULE_RISK_SCORES_SQL = "WITH " + LOADED_BUGS_SQL + RISK_CTE + """
 SELECT * FROM risk"""
 
 _PCT = ("CASE WHEN reopen_rate IS NULL THEN NULL "
         "ELSE printf('%.1f', round_even(reopen_rate * 100 * 10, 0) / 10) || '%' END")
 
 # Reference SQL (DuckDB) of risk_table.
-RISK_TABLE_SQL = "WITH " + LOADED_BUGS_SQL + _RISK_CTE + f"""
+RISK_TABLE_SQL = "WITH " + LOADED_BUGS_SQL + RISK_CTE + f"""
 SELECT module, risk_score, risk_level, total_bugs, total_occurrences,
        {_PCT} AS reopen_rate_pct,
        round_even(avg_fix_time * 10, 0) / 10 AS avg_fix_time_1dp
 FROM risk"""
 
 # Reference SQL (DuckDB) of risk_level_counts.
-RISK_LEVEL_COUNTS_SQL = "WITH " + LOADED_BUGS_SQL + _RISK_CTE + """
+RISK_LEVEL_COUNTS_SQL = "WITH " + LOADED_BUGS_SQL + RISK_CTE + """
 SELECT l.risk_level, CAST(count(r.module) AS BIGINT) AS modules
 FROM (VALUES ('High'), ('Medium'), ('Low')) l(risk_level)
 LEFT JOIN risk r ON r.risk_level = l.risk_level
 GROUP BY l.risk_level"""
 
 # Reference SQL (DuckDB) of testing_priorities.
-TESTING_PRIORITIES_SQL = "WITH " + LOADED_BUGS_SQL + _RISK_CTE + f"""
+TESTING_PRIORITIES_SQL = "WITH " + LOADED_BUGS_SQL + RISK_CTE + f"""
 SELECT rank, module, risk_score, risk_level, {_PCT} AS reopen_pct, total_occurrences,
        CASE WHEN risk_score >= 66 THEN '≥90% + automated regression'
             WHEN risk_score >= 33 THEN '≥75% + smoke tests'
@@ -123,7 +124,7 @@ SELECT rank, module, risk_score, risk_level, {_PCT} AS reopen_pct, total_occurre
 FROM risk"""
 
 # Reference SQL (DuckDB) of risk_factor_profile.
-RISK_FACTOR_PROFILE_SQL = "WITH " + LOADED_BUGS_SQL + _RISK_CTE + """,
+RISK_FACTOR_PROFILE_SQL = "WITH " + LOADED_BUGS_SQL + RISK_CTE + """,
 fr AS (
   SELECT min(total_occurrences) AS o0, max(total_occurrences) AS o1,
          min(avg_severity) AS s0, max(avg_severity) AS s1,
