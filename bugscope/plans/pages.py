@@ -125,7 +125,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, versions: Sequence[str
         "exploratory": lambda d: exploratory_page(bugs, d),
         "risk": lambda d: risk_page(bugs, d),
         "release": lambda d: release_page(bugs, d),
-        "text": lambda d: text.description_topic_analysis_from(current_bugs(bugs), d),
+        "text": (lambda d: text.description_topic_analysis_from(current_bugs(bugs), d)) if versions
+        else (lambda d: text.write_topic_tables(text.topic_model(spark, data_dir), d)),
         "prediction": lambda d: status.batch_status_scoring(spark, data_dir, d),
         "uploads": lambda d: ingest.ingest_bug_uploads(spark, data_dir, d),
     }
