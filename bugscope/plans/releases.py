@@ -14,7 +14,6 @@ from bugscope.plans.risk import RISK_CTE
 from bugscope.operators.current import current_bugs as _current
 from bugscope.schema import OCCURRENCES
 from bugscope.sources.catalog import read_app_releases
-from bugscope.workspace import cut_lineage
 
 
 def version_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +44,13 @@ def reappearing_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
 def facts_from(bugs: DataFrame) -> DataFrame:
     """insight_facts over an already loaded bug table.
 
-    The per-module and per-version tables are small and each feeds several
-    facts, so they are checkpointed once instead of being recomputed per fact.
+    Each of the module, version and current-bug tables is read by a single
+    aggregation; the backlog counts feed both the KPIs and the row count.
     """
-    counts = cut_lineage(X.backlog_counts(bugs))
+    counts = X.backlog_counts(bugs)
     return I.insight_facts(
-        cut_lineage(R.module_risk_scores(bugs)), cut_lineage(V.version_quality(bugs)),
-        _current(bugs), X.finish_backlog(counts), counts.select("rows"))
+        R.module_risk_scores(bugs), V.version_quality(bugs), _current(bugs),
+        X.finish_backlog(counts), counts.select("rows"))
 
 
 def insight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
