@@ -138,3 +138,20 @@ WHERE k.n > 0"""
 
 # Reference SQL (DuckDB) of insight_facts.
 INSIGHT_FACTS_SQL = _insight_facts_sql()
+
+
+def severity_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-severity share per module and version, and its change between versions."""
+    return V.severity_drift_by_version(loaded_bugs(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of severity_drift_by_version.
+SEVERITY_DRIFT_BY_VERSION_SQL = "WITH " + LOADED_BUGS_SQL + """,
+c AS (SELECT module, app_version, count(*) AS rows,
+             count(*) FILTER (WHERE severity = 'High') AS high_rows,
+             CAST(count(*) FILTER (WHERE severity = 'High') AS DOUBLE) / count(*) AS high_share
+      FROM loaded WHERE module IS NOT NULL AND app_version IS NOT NULL GROUP BY module, app_version)
+SELECT module, app_version, rows, high_rows, high_share,
+       lag(app_version) OVER (PARTITION BY module ORDER BY app_version) AS prev_version,
+       high_share - lag(high_share) OVER (PARTITION BY module ORDER BY app_version) AS change
+FROM c"""
