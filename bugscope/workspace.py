@@ -51,6 +51,19 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def scratch_table(df: DataFrame, job: str) -> DataFrame:
+    """Store an intermediate result in the shared folder and return it read back.
+
+    Steps that use it several times start from the stored rows, also after an
+    executor is lost. The files are deleted when the application ends.
+    """
+    path = new_run_dir(df.sparkSession, f"scratch/{job}")
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    fs, jpath = _fs_and_path(df.sparkSession, path)
+    fs.deleteOnExit(jpath)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
