@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bugscope.llm.common import read_documents, with_positions
+from bugscope.llm.common import read_documents, row_key, with_positions
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -77,6 +77,19 @@ def mix_sources(docs: DataFrame, order: list[str], weights: tuple = WEIGHTS, mos
             .drop("position", "target_source_"))
 
 
+def mixed_corpus(docs: DataFrame) -> DataFrame:
+    """The mix itself: every document as often as it is taken, with its columns.
+
+    Only keys and sizes are sorted; the texts join the result. Repeated rows
+    are taken equally often.
+    """
+    sizes = docs.select(row_key().alias("row_key"), "source", word_count(F.col("text")).alias("size"))
+    taken = (mix_sources(sizes, ["row_key"]).groupBy("row_key").agg(F.max("copies").alias("copies_"))
+             .filter("copies_ > 0").withColumnRenamed("row_key", "row_key_"))
+    return (docs.join(taken, row_key() == F.col("row_key_"))
+            .withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies_")))).select(*docs.columns))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes, and the target of its source."""
     docs = read_documents(spark, data_dir).select("doc_id", "source", word_count(F.col("text")).alias("size"))

@@ -20,10 +20,11 @@ from bugscope.llm.common import read_documents
 from bugscope.sources.catalog import read_table
 from bugscope.workspace import scratch_table
 
-WORD_BUCKETS = 1 << 11
-SHAPE_BUCKETS = 1 << 9
+WORD_BUCKETS = 1 << 9
+SHAPE_BUCKETS = 1 << 8
 FACTORS = 4
-TRAINING_ROWS = 20_000  # labelled documents the model learns from, at most
+TRAINING_ROWS = 6_000  # labelled documents the model learns from, at most
+TRAINING_TASKS = 6      # the sample is small; each of many passes over it should be short
 STEPS = 12
 
 
@@ -35,12 +36,15 @@ def _share(part: Column, whole: Column) -> Column:
 def structure(text: Column, words: Column) -> Column:
     """Statistics of a text's form, each as a token such as ``upper=3``."""
     length = F.length(text)
+
+    def count_of(others: str) -> Column:
+        return F.length(F.regexp_replace(text, others, ""))
+
     lines = F.split(text, "\n")
     count = F.size(words)
     statistics = {
-        "symbols": _share(F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,]")), length),
-        "upper": _share(F.regexp_count(text, F.lit(r"\p{Lu}")), length),
-        "digits": _share(F.regexp_count(text, F.lit(r"\p{N}")), length),
+        "symbols": _share(count_of(r"[\p{L}\p{N}\s.,]+"), length),
+        "upper": _share(count_of(r"[^\p{Lu}]+"), length),
         "spaces": _share(count, length),
         "distinct": _share(F.size(F.array_distinct(words)), count),
         "lines": _share(F.size(F.array_distinct(lines)), F.size(lines)),
@@ -64,10 +68,10 @@ def features(docs: DataFrame) -> DataFrame:
 def train_quality(labelled: DataFrame) -> Model | None:
     """Fit the machine on rows with ``text`` and ``quality`` (0/1). None if there are none."""
     rows = scratch_table(features(labelled.select("text", F.col("quality").cast("double").alias("quality")))
-                         .drop("text"), "quality").persist()
+                         .drop("text"), "quality").coalesce(TRAINING_TASKS).persist()
     if rows.isEmpty():
         return None
-    model = FMClassifier(featuresCol="features_", labelCol="quality", factorSize=FACTORS, maxIter=120,
+    model = FMClassifier(featuresCol="features_", labelCol="quality", factorSize=FACTORS, maxIter=60,
                          stepSize=0.1, regParam=1e-4, seed=42, probabilityCol="probability_",
                          rawPredictionCol="raw_", predictionCol="prediction_").fit(rows)
     rows.unpersist()

@@ -4,16 +4,18 @@ Categories often come together, so they are predicted one after another, and
 each model also sees the probabilities of the categories before it. For
 training, these come from models that did not learn from the row in question
 (out-of-fold), so that later models meet them as they will be on new text.
+
+The models are small and learn from a bounded sample, so they are fitted at
+once in memory. Choosing their terms and scoring documents is distributed.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,103 +24,130 @@ from bugscope.sources.catalog import read_table
 from bugscope.workspace import scratch_table
 
 FOLDS = 3
-VOCABULARY = 1 << 15
-TRAINING_ROWS = 20_000  # labelled documents the models learn from, at most
+VOCABULARY = 1_000      # terms that tell toxic from other documents best
+LEAST_DOCUMENTS = 4     # in which a term occurs
+TRAINING_ROWS = 12_000  # labelled documents the models learn from, at most
 REJECT_FROM = 0.5
 
 # English words that mark two finer categories among documents labelled toxic.
 INSULTS = ["idiot", "moron", "loser", "clown", "scum"]
 CONTEMPT = ["stupid", "pathetic", "worthless", "disgusting", "trash"]
 
+WORD = re.compile(r"[^\W_]+")
+
+
+def terms(text: str | None) -> set[str]:
+    """The distinct words of a text, and their first four letters, which inflected forms share."""
+    words = set(WORD.findall((text or "").lower()))
+    return words | {w[:4] + "-" for w in words}
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
 
-def terms(text: Column) -> Column:
-    """The distinct words of a text and their first four letters, which inflected forms share."""
-    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"))
-    return F.concat(words, F.transform(words, lambda w: F.concat(F.substring(w, 1, 4), F.lit("-"))))
+def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
+    """Logistic regression by accelerated gradient descent; the last weight is the intercept."""
+    x = np.c_[x, np.ones(len(x), np.float32)]
+    # The loss bends at most by a quarter of the largest eigenvalue, found by power iteration.
+    v = np.ones(x.shape[1], np.float32)
+    for _ in range(10):
+        v = x.T @ (x @ v)
+        v /= np.linalg.norm(v)
+    rate = 1 / (0.3 * np.linalg.norm(x @ v)**2 / len(x) + penalty)
+    weights = ahead = np.zeros(x.shape[1], np.float32)
+    for step in range(steps):
+        gradient = x.T @ (sigmoid(x @ ahead) - y) / len(x) + penalty * ahead
+        before, weights = weights, (ahead - rate * gradient).astype(np.float32)
+        ahead = weights + step / (step + 3) * (weights - before)
+    return weights
 
 
 @dataclass
 class ToxicityChain:
-    """Fitted models in the order of their categories."""
+    """``weights[k]`` has a weight per term and earlier category, and the intercept."""
 
-    vocabulary: Model
-    models: list[tuple[str, Model]]
+    categories: list[str]
+    vocabulary: dict[str, int]
+    weights: list[np.ndarray]
+
+    def probabilities(self, text: str | None) -> list[float]:
+        known = [self.vocabulary[t] for t in terms(text) if t in self.vocabulary]
+        size, found = len(self.vocabulary), []
+        for w in self.weights:
+            earlier = sum(a * b for a, b in zip(w[size:], found, strict=False))
+            found.append(float(sigmoid(w[known].sum() + earlier + w[-1])))
+        return found
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add a column ``p_<category>`` for each category, 0 to 1. Null texts count as empty."""
-        scored = self.vocabulary.transform(docs.withColumn("terms_", terms(F.col("text"))))
-        before: list[str] = []
-        for category, model in self.models:
-            scored = _predict(model, scored, before, f"p_{category}")
-            before.append(f"p_{category}")
-        return scored.select(*docs.columns, *before)
-
-
-def _predict(model: Model, rows: DataFrame, before: list[str], name: str) -> DataFrame:
-    inputs = VectorAssembler(inputCols=["features_", *before], outputCol="inputs_").transform(rows)
-    return (model.transform(inputs).withColumn(name, vector_to_array("probability_")[1])
-            .drop("inputs_", "raw_", "probability_", "prediction_"))
+        names = [f"p_{c}" for c in self.categories]
 
+        @F.pandas_udf(", ".join(f"{n} double" for n in names))
+        def predict(texts: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame([self.probabilities(t) for t in texts], columns=names, dtype=float)
 
-def _fit(rows: DataFrame, before: list[str], category: str) -> Model:
-    inputs = VectorAssembler(inputCols=["features_", *before], outputCol="inputs_").transform(rows)
-    return LogisticRegression(featuresCol="inputs_", labelCol=category, regParam=1e-3, maxIter=30,
-                              standardization=False, rawPredictionCol="raw_", probabilityCol="probability_",
-                              predictionCol="prediction_", family="binomial").fit(inputs)
+        return docs.withColumn("found_", predict("text")).select(*docs.columns, "found_.*")
 
 
-def train_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS) -> ToxicityChain:
-    """Fit a chain on rows with ``text`` and a 0/1 column per category, in the order given.
+def train_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS) -> ToxicityChain | None:
+    """Fit a chain on a bounded table with ``text`` and a 0/1 column per category, in chain order.
 
-    Rows with a null in any category are left out. Equal texts share a fold.
+    The terms are those whose share of documents differs most, in standard
+    errors, with the last category. Rows with a null in any category are left
+    out. Equal texts share a fold. None if no row is left.
     """
-    sound = labelled.dropna(subset=categories).select(
-        terms(F.col("text")).alias("terms_"), *[F.col(c).cast("double").alias(c) for c in categories],
-        F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(folds)).alias("fold_"))
-    stored = scratch_table(sound, "toxicity")
-    vocabulary = CountVectorizer(inputCol="terms_", outputCol="features_", vocabSize=VOCABULARY, minDF=3.0,
-                                 binary=True).fit(stored)
-    rows = vocabulary.transform(stored).drop("terms_").persist()
-    models, before = [], []
+    found = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(terms(t))), "array<string>")
+    rows = scratch_table(labelled.dropna(subset=categories).select(
+        found("text").alias("terms"), *categories,
+        F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(folds)).alias("fold")), "toxicity")
+    last = F.col(categories[-1])
+    total, marked = rows.agg(F.count("*"), F.sum(last)).first()
+    if not total:
+        return None
+    seen, with_mark = F.count("*"), F.sum(last)
+    share = seen / F.lit(float(total))
+    gap = F.abs(with_mark - share * marked) / F.sqrt(share * (1 - share) * max(marked, 1) + 1e-9)
+    chosen = (rows.select(F.explode("terms").alias("term"), last).groupBy("term")
+              .agg(seen.alias("seen"), gap.alias("gap")).filter(F.col("seen") >= LEAST_DOCUMENTS)
+              .orderBy(F.desc("gap"), "term").limit(VOCABULARY).collect())
+    vocabulary = {r["term"]: i for i, r in enumerate(chosen)}
+    known = F.pandas_udf(lambda lists: lists.map(lambda ts: [vocabulary[t] for t in ts if t in vocabulary]),
+                         "array<int>")
+    sample = rows.select(known("terms").alias("known"), *categories, "fold").toPandas()
+    x = np.zeros((len(sample), len(vocabulary)), np.float32)
+    for row, places in zip(x, sample["known"], strict=True):
+        row[places] = 1
+    weights = []
     for category in categories:
-        models.append((category, _fit(rows, before, category)))
-        if category == categories[-1]:
-            break
-        name, parts = f"p_{category}", []
-        for fold in range(folds):
-            others = _fit(rows.filter(F.col("fold_") != fold), before, category)
-            parts.append(_predict(others, rows.filter(F.col("fold_") == fold), before, name))
-        held_out = parts[0]
-        for part in parts[1:]:
-            held_out = held_out.unionByName(part)
-        earlier, rows = rows, held_out.persist()
-        rows.count()
-        earlier.unpersist()
-        before.append(name)
-    rows.unpersist()
-    return ToxicityChain(vocabulary, models)
-
-
-def corpus_chain(spark: SparkSession, data_dir: str, most: int = TRAINING_ROWS) -> ToxicityChain | None:
-    """A chain for insults, contempt and toxicity as a whole, learned from ``labels``.
-
-    The table marks toxic documents only; the finer categories are marked among
+        y = sample[category].to_numpy(np.float32)
+        weights.append(fit_linear(x, y))
+        held_out = np.zeros(len(y), np.float32)
+        for fold in range(folds) if category != categories[-1] else ():
+            own = (sample["fold"] == fold).to_numpy()
+            if own.any() and not own.all():
+                w = fit_linear(x[~own], y[~own])
+                held_out[own] = sigmoid(x[own] @ w[:-1] + w[-1])
+        x = np.c_[x, held_out]
+    return ToxicityChain(categories, vocabulary, weights)
+
+
+def corpus_chain(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> ToxicityChain | None:
+    """A chain for insults, contempt and toxicity as a whole, learned from labelled documents.
+
+    ``labels`` marks toxic documents only; the finer categories are marked among
     those by their words. At most ``most`` labelled documents are used, chosen
     by a hash of their id. None if no document is labelled.
     """
-    documents = read_documents(spark, data_dir).select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = documents.join(F.broadcast(chosen), "doc_id")  # bounded by ``most``
+    chosen = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    rows = docs.select("doc_id", "text").filter("text is not null").join(
+        F.broadcast(chosen), "doc_id")  # bounded by ``most``
 
     def marked(words: list[str]) -> Column:
         return ((F.col("toxic") == 1) & F.lower("text").rlike(rf"\b({'|'.join(words)})\b")).cast("int")
 
-    rows = rows.filter("text is not null").withColumn("insult", marked(INSULTS)).withColumn(
-        "contempt", marked(CONTEMPT))
-    if rows.isEmpty():
-        return None
-    return train_chain(rows, ["insult", "contempt", "toxic"])
+    return train_chain(rows.withColumn("insult", marked(INSULTS)).withColumn("contempt", marked(CONTEMPT)),
+                       ["insult", "contempt", "toxic"])
 
 
 def score_documents(docs: DataFrame, chain: ToxicityChain | None) -> DataFrame:
@@ -135,4 +164,4 @@ def score_documents(docs: DataFrame, chain: ToxicityChain | None) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document by category, and whether it should be left out of training data."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return score_documents(docs, corpus_chain(spark, data_dir)).drop("text")
+    return score_documents(docs, corpus_chain(docs, read_table(spark, data_dir, "labels"))).drop("text")
