@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bugscope.schema import (BUG_COLUMNS, BUG_ID, FIX_DAYS, OCCURRENCES,
+from bugscope.schema import (BUG_COLUMNS, BUG_ID, DESCRIPTION, FIX_DAYS, OCCURRENCES,
                              REPORT_DATE, STATUS)
 
 # Which copy of a bug wins: latest report, then most occurrences, then longest
@@ -14,28 +14,31 @@ from bugscope.schema import (BUG_COLUMNS, BUG_ID, FIX_DAYS, OCCURRENCES,
 CURRENT_ORDER = [REPORT_DATE, OCCURRENCES, FIX_DAYS, STATUS]
 
 
-def current_bugs(bugs: DataFrame) -> DataFrame:
+def current_bugs(bugs: DataFrame, description: bool = True) -> DataFrame:
     """Collapse repeats and re-reports to the current row of each bug id.
 
-    A single hash aggregation on ``bug_id`` keeps the maximum of a struct that
-    starts with the ordering columns and carries the whole row, so the chosen
-    row's other columns come along with it. Copies tied on the ordering
-    columns are settled by the remaining columns in table order (nulls
-    lowest), so the choice is deterministic. Rows with a null id are dropped.
+    One aggregation on ``bug_id`` keeps the maximum of a struct that starts with
+    the ordering columns and carries the rest of the row. Spark sorts for it,
+    as it can't hash-aggregate structs. Without ``description``, the long texts
+    are neither read nor moved. Copies tied on the ordering columns are settled
+    by the other columns in table order, the description last (nulls lowest), so
+    the choice is the same either way. Rows with a null id are dropped.
 
     The aggregate is partial on each map task, so many copies of one id (a
     hot id may hold a large share of the rows) collapse before the shuffle;
     the result is hash-partitioned on ``bug_id`` for later per-bug steps.
     """
-    rest = [c for c in BUG_COLUMNS if c not in CURRENT_ORDER and c != BUG_ID]
+    rest = [c for c in BUG_COLUMNS if c not in (*CURRENT_ORDER, BUG_ID, DESCRIPTION)]
+    if description:
+        rest.append(DESCRIPTION)
     best = F.max(F.struct(*[F.col(c) for c in CURRENT_ORDER + rest])).alias("best")
     return (bugs.where(F.col(BUG_ID).isNotNull())
             .groupBy(BUG_ID).agg(best)
-            .select(BUG_ID, *[F.col(f"best.{c}").alias(c) for c in BUG_COLUMNS if c != BUG_ID]))
+            .select(BUG_ID, *[F.col(f"best.{c}").alias(c) for c in BUG_COLUMNS if c in CURRENT_ORDER + rest]))
 
 
-def row_fingerprint(df: DataFrame) -> tuple[Column, Column]:
-    """Two independent 64-bit hashes of a whole row (128 bits together).
+def row_fingerprint(df: DataFrame) -> tuple[Column, Column, Column]:
+    """Independent hashes of a whole row, 128 bits together.
 
     Values are normalised the way grouping compares them: every NaN is one
     value and -0.0 equals 0.0. A null bitmap is hashed along with the values,
@@ -48,8 +51,7 @@ def row_fingerprint(df: DataFrame) -> tuple[Column, Column]:
             c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
         vals.append(c)
     nulls = F.concat(*[F.when(F.col(f.name).isNull(), "1").otherwise("0") for f in df.schema.fields])
-    return F.xxhash64(nulls, *vals), F.hash(nulls, *vals).cast("bigint") * F.lit(4294967296) \
-        + F.hash(F.lit(7), nulls, *vals).cast("bigint")
+    return F.xxhash64(nulls, *vals), F.hash(nulls, *vals), F.hash(F.lit(7), nulls, *vals)
 
 
 def duplicate_bug_ids(raw: DataFrame) -> DataFrame:
@@ -60,10 +62,10 @@ def duplicate_bug_ids(raw: DataFrame) -> DataFrame:
     rows with their long descriptions. Both aggregations are partial on each
     map task, so copies of a hot id collapse before the shuffle.
     """
-    h1, h2 = row_fingerprint(raw)
+    hashes = [h.alias(f"__h{i}") for i, h in enumerate(row_fingerprint(raw))]
     return (raw.where(F.col(BUG_ID).isNotNull())
-            .select(BUG_ID, h1.alias("__h1"), h2.alias("__h2"))
-            .groupBy(BUG_ID, "__h1", "__h2").agg(F.count(F.lit(1)).alias("copies"))
+            .select(BUG_ID, *hashes)
+            .groupBy(BUG_ID, "__h0", "__h1", "__h2").agg(F.count(F.lit(1)).alias("copies"))
             .groupBy(BUG_ID).agg(F.sum("copies").alias("row_count"),
                                  F.count(F.lit(1)).alias("distinct_rows"))
             .where(F.col("row_count") >= 2)

@@ -14,9 +14,9 @@ def loaded_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_bug_table(read_bug_reports(spark, data_dir)).bugs
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per bug id."""
-    return current_bugs(loaded_bugs(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, description: bool = True) -> DataFrame:
+    """One current row per bug id, on demand without its long description."""
+    return current_bugs(loaded_bugs(spark, data_dir), description)
 
 
 # DuckDB text of the typed bug table over a ``bug_reports`` view; the
@@ -42,8 +42,8 @@ current_ranked AS (
       ORDER BY report_date DESC NULLS LAST, occurrences DESC NULLS LAST,
                time_to_fix_days DESC NULLS LAST, status DESC NULLS LAST,
                app_version DESC NULLS LAST, module DESC NULLS LAST,
-               bug_description DESC NULLS LAST, severity DESC NULLS LAST,
-               release_date DESC NULLS LAST) AS rn_
+               severity DESC NULLS LAST, release_date DESC NULLS LAST,
+               bug_description DESC NULLS LAST) AS rn_
   FROM loaded WHERE bug_id IS NOT NULL
 ),
 cur AS (

@@ -30,11 +30,11 @@ def release_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def occurrence_quantile(spark: SparkSession, data_dir: str, q: float = 0.70) -> DataFrame:
-    return Q.exact_quantile(_current(loaded_bugs(spark, data_dir)), OCCURRENCES, q)
+    return Q.exact_quantile(_current(loaded_bugs(spark, data_dir), description=False), OCCURRENCES, q)
 
 
 def approx_occurrence_quantile(spark: SparkSession, data_dir: str, q: float = 0.70) -> DataFrame:
-    return Q.approx_quantile(_current(loaded_bugs(spark, data_dir)), OCCURRENCES, q)
+    return Q.approx_quantile(_current(loaded_bugs(spark, data_dir), description=False), OCCURRENCES, q)
 
 
 def reappearing_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def facts_from(bugs: DataFrame) -> DataFrame:
     """
     counts = X.backlog_counts(bugs)
     return I.insight_facts(
-        R.module_risk_scores(bugs), V.version_quality(bugs), _current(bugs),
+        R.module_risk_scores(bugs), V.version_quality(bugs), _current(bugs, description=False),
         X.finish_backlog(counts), counts.select("rows"))
 
 

@@ -32,13 +32,9 @@ class LoadedBugs(NamedTuple):
     quarantine: DataFrame
 
 
-def bad_date_column(df: DataFrame) -> Column:
-    """Name of the first date column that does not parse, else null."""
-    out = None
-    for c in DATE_COLUMNS:
-        bad = ~date_ok(F.col(c))
-        out = F.when(bad, F.lit(c)) if out is None else out.when(bad, F.lit(c))
-    return out
+def bad_date_columns(df: DataFrame) -> Column:
+    """Names of all date columns that do not parse, comma-separated; null if none."""
+    return F.nullif(F.concat_ws(",", *[F.when(~date_ok(df[c]), F.lit(c)) for c in DATE_COLUMNS]), F.lit(""))
 
 
 def type_bug_rows(raw: DataFrame) -> DataFrame:
@@ -57,10 +53,10 @@ def type_bug_rows(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_bug_rows(raw: DataFrame) -> DataFrame:
-    """Rows with a date that does not parse: raw values plus the failing column."""
-    failing = bad_date_column(raw)
-    return raw.select(*BUG_COLUMNS, failing.alias("failed_column")) \
-        .where(F.col("failed_column").isNotNull())
+    """Rows with a date that does not parse: raw values plus the failing columns."""
+    failing = bad_date_columns(raw)
+    return raw.select(*BUG_COLUMNS, failing.alias("failed_columns")) \
+        .where(F.col("failed_columns").isNotNull())
 
 
 def load_bug_table(raw: DataFrame) -> LoadedBugs:
@@ -78,12 +74,12 @@ _RAW_SUFFIX = "__raw"
 
 def tag_bug_rows(raw: DataFrame) -> DataFrame:
     """Every raw row once, typed, with its raw dates and ``load_problem``
-    (the first date column that does not parse, null when the row is clean).
+    (the date columns that do not parse, null when the row is clean).
 
     Writing this one table partitioned by ``load_problem`` stores the typed
     table and the quarantine in a single pass over the export.
     """
-    problem = bad_date_column(raw)
+    problem = bad_date_columns(raw)
     fix = F.col(FIX_DAYS)
     return raw.select(
         *[parse_date_strict(F.col(c)).alias(c) if c in DATE_COLUMNS
@@ -100,5 +96,5 @@ def split_tagged(tagged: DataFrame) -> LoadedBugs:
     bugs = tagged.where(F.col(PROBLEM).isNull()).select(*BUG_COLUMNS)
     quarantine = tagged.where(F.col(PROBLEM).isNotNull()).select(
         *[F.col(c + _RAW_SUFFIX).alias(c) if c in DATE_COLUMNS else F.col(c) for c in BUG_COLUMNS],
-        F.col(PROBLEM).alias("failed_column"))
+        F.col(PROBLEM).alias("failed_columns"))
     return LoadedBugs(bugs, quarantine)

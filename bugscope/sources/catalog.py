@@ -46,7 +46,9 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
     is watched through its folder with a file-name filter.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # Files count however old they are; by default a file dated a week before the newest is never read.
+    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", "36500d"))
     if is_directory(spark, path):
         return reader.parquet(path)
     folder, file_name = path.rsplit("/", 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,17 +39,17 @@ def write_bugs_csv(bugs: DataFrame, path: str) -> None:
     out.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
-def _null_tokens(col):
-    return F.when(col.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(col)
-
-
-def read_bugs_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_bugs_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = ()) -> DataFrame:
     """Read headed bug CSV files by header name into the typed bug table.
 
     Everything is read as text first (so ``1.10.0`` stays a version), then
-    missing-value tokens become null and numbers and dates are cast. A
-    malformed number or date raises an error.
+    numbers and dates are cast. A malformed number or date raises an error. An
+    unquoted empty field is null; for files from elsewhere, pass ``NULL_TOKENS``
+    to read words such as ``NA`` as null too.
     """
+    def _null_tokens(col):
+        return F.when(col.isin(*null_tokens), F.lit(None).cast("string")).otherwise(col) if null_tokens else col
+
     raw = (spark.read.option("header", "true").option("multiLine", "true")
            .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
            .option("emptyValue", _EMPTY_MARK)

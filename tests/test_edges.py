@@ -28,9 +28,10 @@ def test_strict_dates_and_quarantine(spark):
     ]
     loaded = load_bug_table(bug_frame(spark, rows))
     good = {r["bug_id"]: r for r in loaded.bugs.collect()}
-    bad = {r["bug_id"]: r["failed_column"] for r in loaded.quarantine.collect()}
+    bad = {r["bug_id"]: r["failed_columns"] for r in loaded.quarantine.collect()}
     assert set(good) == {"A", "D"} and good["D"]["time_to_fix_days"] is None
-    assert bad == {"B": "release_date", "C": "report_date", "E": "release_date", "F": "release_date"}
+    assert bad == {"B": "release_date", "C": "report_date", "E": "release_date,report_date",
+                   "F": "release_date,report_date"}
     assert len(good) + len(bad) == len(rows)
 
 

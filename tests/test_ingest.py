@@ -58,6 +58,30 @@ def test_parse_validate_and_upsert(spark):
     assert result["BUG-9"]["bug_description"] == "kept"
 
 
+def test_odd_csv_text_stays_in_its_line(spark):
+    # Made-up content: a long field, a lone carriage return, a blank line and a quote that never closes.
+    content = (HEADER + "\nBUG-1,1,M," + "x" * 200_000 + ",Low,Open,1,1,,\nBUG-2,1,M,one\rtwo,Low,Open,1,1,,\n\n"
+               'BUG-3,1,M,"never closed,Low,Open,1,1,,\n' + "BUG-4,1,M,swallowed,Low,Open,1,1,,\n" * 6000)
+    lines = parse_uploads(_uploads(spark, [(1, datetime.datetime(2024, 1, 1), content)])).collect()
+    found = {r["line_no"]: (r["problem"], r["bug_description"]) for r in lines}
+    assert found[2] == (None, "x" * 200_000) and found[3] == (None, "one\rtwo")
+    assert found[4][0] == found[5][0] == "field_count" and len(found) == 4
+
+
+def test_latest_upload_wins_in_the_repeated_hour(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 01:30 occurs twice on this day; the second upload is half an hour after the first.
+        times = [1730611800, 1730613600]
+        ups = spark.createDataFrame([(2 - i, f"{HEADER}\nBUG-1,1,M,{i},Low,Open,1,1,,\n", t) for i, t in enumerate(times)],
+                                    "upload_id bigint, content string, t bigint")
+        lines = parse_uploads(ups.withColumn("uploaded_at", F.timestamp_seconds("t")))
+        assert U.latest_lines(lines).first()["bug_description"] == "1"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_last_line_of_a_file_wins(spark):
     content = HEADER + "\nBUG-7,1,M,first,Low,Open,1,1,,\nBUG-7,1,M,second,Low,Open,1,1,,\n"
     lines = parse_uploads(_uploads(spark, [(5, datetime.datetime(2024, 1, 1), content)]))
@@ -69,6 +93,7 @@ def test_csv_round_trip(spark, scratch):
     # Made-up rows for the test: quotes, commas, line breaks, spaces, NA text.
     rows = [("B1", "1.10.0", " Sign-In ", 'He said "hi", then\nleft', "High", "Open", 3, 2.5,
              "2024-01-01", None),
+            ("NA", "null", "None", "NA", "N/A", "NaN", 1, 1.0, None, None),
             ("B2", "v2.1.0", "M", "", "Low", "Fixed", None, None, None, "2024-02-29"),
             ("B3", None, "M", "plain", None, None, 0, 0.1, None, None)]
     bugs = load_bug_table(bug_frame(spark, rows)).bugs
