@@ -46,18 +46,20 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
-    """Logistic regression by accelerated gradient descent; the last weight is the intercept."""
-    x = np.c_[x, np.ones(len(x), np.float32)]
+def fit_linear(x: np.ndarray, y: np.ndarray, used: np.ndarray, steps: int = 150,
+               penalty: float = 1e-4) -> np.ndarray:
+    """Logistic regression on the ``used`` rows by accelerated gradient descent."""
+    count = max(int(used.sum()), 1)
+    share = (used / count).astype(np.float32)  # of one type with x, which would be copied otherwise
     # The loss bends at most by a quarter of the largest eigenvalue, found by power iteration.
     v = np.ones(x.shape[1], np.float32)
     for _ in range(10):
-        v = x.T @ (x @ v)
+        v = (x @ v) @ x
         v /= np.linalg.norm(v)
-    rate = 1 / (0.3 * np.linalg.norm(x @ v)**2 / len(x) + penalty)
+    rate = 1 / (0.3 * float(np.linalg.norm(x @ v))**2 / count + penalty)
     weights = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
-        gradient = x.T @ (sigmoid(x @ ahead) - y) / len(x) + penalty * ahead
+        gradient = ((sigmoid(x @ ahead) - y) * share) @ x + penalty * ahead
         before, weights = weights, (ahead - rate * gradient).astype(np.float32)
         ahead = weights + step / (step + 3) * (weights - before)
     return weights
@@ -65,7 +67,7 @@ def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 150, penalty: float =
 
 @dataclass
 class ToxicityChain:
-    """``weights[k]`` has a weight per term and earlier category, and the intercept."""
+    """``weights[k]`` has a weight per term, per category (0 from the k-th on), and the intercept."""
 
     categories: list[str]
     vocabulary: dict[str, int]
@@ -115,20 +117,21 @@ def train_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS)
     known = F.pandas_udf(lambda lists: lists.map(lambda ts: [vocabulary[t] for t in ts if t in vocabulary]),
                          "array<int>")
     sample = rows.select(known("terms").alias("known"), *categories, "fold").toPandas()
-    x = np.zeros((len(sample), len(vocabulary)), np.float32)
+    # A column per term and category, and ones for the intercept; a category's fills up once it is predicted.
+    size = len(vocabulary)
+    x = np.zeros((len(sample), size + len(categories) + 1), np.float32)
+    x[:, -1] = 1
     for row, places in zip(x, sample["known"], strict=True):
         row[places] = 1
-    weights = []
-    for category in categories:
+    weights, fold = [], sample["fold"].to_numpy()
+    for place, category in enumerate(categories, start=size):
         y = sample[category].to_numpy(np.float32)
-        weights.append(fit_linear(x, y))
+        weights.append(fit_linear(x, y, np.ones(len(y), bool)))
         held_out = np.zeros(len(y), np.float32)
-        for fold in range(folds) if category != categories[-1] else ():
-            own = (sample["fold"] == fold).to_numpy()
-            if own.any() and not own.all():
-                w = fit_linear(x[~own], y[~own])
-                held_out[own] = sigmoid(x[own] @ w[:-1] + w[-1])
-        x = np.c_[x, held_out]
+        for own in range(folds) if category != categories[-1] else ():
+            others = fit_linear(x, y, fold != own)
+            held_out[fold == own] = sigmoid(x @ others)[fold == own]
+        x[:, place] = held_out
     return ToxicityChain(categories, vocabulary, weights)
 
 
