@@ -31,10 +31,10 @@ def load_once(spark: SparkSession, data_dir: str, out_dir: str,
               versions: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Store the typed bug table and its quarantine in one pass; return (raw, typed).
 
-    With a version selection the selected rows are stored as well, so every
-    page reads them without filtering again.
+    A version selection applies to both. The selected typed rows are stored as
+    well, so every page reads them without filtering again.
     """
-    raw = read_bug_reports(spark, data_dir)
+    raw = X.bugs_in_versions(read_bug_reports(spark, data_dir), versions)
     bugs = store_loaded(spark, data_dir, out_dir).bugs
     if versions:
         bugs = write_table(X.bugs_in_versions(bugs, versions), f"{out_dir}/selected_bugs")
@@ -48,31 +48,30 @@ def data_quality_page(raw: DataFrame, bugs: DataFrame, out_dir: str) -> DataFram
     return write_table(P.column_profile(bugs), f"{out_dir}/column_profile")
 
 
-def exploratory_page(bugs: DataFrame, out_dir: str) -> DataFrame:
+def exploratory_page(bugs: DataFrame, current: DataFrame, out_dir: str) -> DataFrame:
     write_table(X.value_counts(bugs, SEVERITY), f"{out_dir}/severity_distribution")
     write_table(X.value_counts(bugs, STATUS), f"{out_dir}/status_distribution")
     write_table(X.version_severity_trend(bugs), f"{out_dir}/version_severity_trend")
-    write_table(X.top_bugs(current_bugs(bugs)), f"{out_dir}/top_bugs")
+    write_table(X.top_bugs(current), f"{out_dir}/top_bugs")
     write_table(X.effort_distribution(bugs), f"{out_dir}/effort_distribution")
     return write_table(X.value_counts(bugs, MODULE), f"{out_dir}/bug_counts_by_module")
 
 
-def risk_page(bugs: DataFrame, out_dir: str) -> DataFrame:
-    risk = write_table(R.module_risk_scores(bugs), f"{out_dir}/module_risk_scores")
+def risk_page(bugs: DataFrame, out_dir: str, weights: Sequence[float] = R.RISK_WEIGHTS) -> DataFrame:
+    risk = write_table(R.module_risk_scores(bugs, weights), f"{out_dir}/module_risk_scores")
     write_table(R.risk_table(risk), f"{out_dir}/risk_table")
     write_table(R.risk_level_counts(risk), f"{out_dir}/risk_level_counts")
     write_table(R.risk_factor_profile(risk), f"{out_dir}/risk_factor_profile")
     return risk
 
 
-def release_page(bugs: DataFrame, out_dir: str) -> DataFrame:
-    cur = write_table(current_bugs(bugs), f"{out_dir}/current_bugs")
+def release_page(bugs: DataFrame, current: DataFrame, out_dir: str) -> DataFrame:
     risk = R.module_risk_scores(bugs)
     quality = write_table(V.version_quality(bugs), f"{out_dir}/version_quality")
-    write_table(Q.reappearing_bugs(cur), f"{out_dir}/reappearing_bugs")
+    write_table(Q.reappearing_bugs(current), f"{out_dir}/reappearing_bugs")
     counts = X.backlog_counts(bugs)
     facts = write_table(
-        I.insight_facts(risk, quality, cur, X.finish_backlog(counts), counts.select("rows")),
+        I.insight_facts(risk, quality, current, X.finish_backlog(counts), counts.select("rows")),
         f"{out_dir}/insight_facts")
     write_table(I.insight_messages(facts), f"{out_dir}/insight_messages")
     write_table(R.testing_priorities(risk), f"{out_dir}/testing_priorities")
@@ -90,14 +89,18 @@ def exploratory_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     """The exploratory page: distributions, trend, top bugs and effort data."""
     out_dir = out_dir or new_run_dir(spark, "exploratory_summary")
     _, bugs = load_once(spark, data_dir, out_dir)
-    return exploratory_page(bugs, out_dir)
+    return exploratory_page(bugs, current_bugs(bugs), out_dir)
 
 
-def module_risk_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The risk page: scores, table, level counts and radar factors."""
+def module_risk_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       weights: Sequence[float] = R.RISK_WEIGHTS) -> DataFrame:
+    """The risk page: scores, table, level counts and radar factors.
+
+    ``weights`` are those of occurrences, severity and reopen rate.
+    """
     out_dir = out_dir or new_run_dir(spark, "module_risk_report")
     _, bugs = load_once(spark, data_dir, out_dir)
-    return risk_page(bugs, out_dir)
+    return risk_page(bugs, out_dir, weights)
 
 
 def release_readiness_report(spark: SparkSession, data_dir: str,
@@ -105,7 +108,7 @@ def release_readiness_report(spark: SparkSession, data_dir: str,
     """The fix-validation page: reappearing bugs, release quality, insights, priorities."""
     out_dir = out_dir or new_run_dir(spark, "release_readiness_report")
     _, bugs = load_once(spark, data_dir, out_dir)
-    return release_page(bugs, out_dir)
+    return release_page(bugs, write_table(current_bugs(bugs), f"{out_dir}/current_bugs"), out_dir)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, versions: Sequence[str] = (),
@@ -120,12 +123,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, versions: Sequence[str
     """
     out_dir = out_dir or new_run_dir(spark, "dashboard_refresh")
     raw, bugs = load_once(spark, data_dir, f"{out_dir}/load", versions)
+    current = write_table(current_bugs(bugs), f"{out_dir}/load/current_bugs")
     pages = {
         "overview": lambda d: data_quality_page(raw, bugs, d),
-        "exploratory": lambda d: exploratory_page(bugs, d),
+        "exploratory": lambda d: exploratory_page(bugs, current, d),
         "risk": lambda d: risk_page(bugs, d),
-        "release": lambda d: release_page(bugs, d),
-        "text": (lambda d: text.description_topic_analysis_from(current_bugs(bugs), d)) if versions
+        "release": lambda d: release_page(bugs, current, d),
+        "text": (lambda d: text.description_topic_analysis_from(current, d)) if versions
         else (lambda d: text.write_topic_tables(text.topic_model(spark, data_dir), d)),
         "prediction": lambda d: status.batch_status_scoring(spark, data_dir, d),
         "uploads": lambda d: ingest.ingest_bug_uploads(spark, data_dir, d),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bugscope.operators import risk as R
@@ -13,9 +15,13 @@ def module_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.module_stats(loaded_bugs(spark, data_dir)).select(*R.MODULE_STATS_COLUMNS)
 
 
-def module_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every module's risk score, level and rank."""
-    return R.module_risk_scores(loaded_bugs(spark, data_dir))
+def module_risk_scores(spark: SparkSession, data_dir: str,
+                       weights: Sequence[float] = R.RISK_WEIGHTS) -> DataFrame:
+    """Every module's risk score, level and rank.
+
+    ``weights`` are those of occurrences, severity and reopen rate.
+    """
+    return R.module_risk_scores(loaded_bugs(spark, data_dir), weights)
 
 
 def module_risk_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ def test_risk_and_release_pages(spark, sf_small, scratch):
 
 def test_version_selection_page(spark, sf_small, scratch):
     out = f"{scratch}/page-selected"
-    _, bugs = pages.load_once(spark, sf_small, out, ["2.9.0"])
-    assert {r["app_version"] for r in bugs.select("app_version").distinct().collect()} == {"2.9.0"}
+    for rows in pages.load_once(spark, sf_small, out, ["2.9.0"]):
+        assert {r["app_version"] for r in rows.select("app_version").distinct().collect()} == {"2.9.0"}
 
 
 def test_text_page_and_ingest(spark, sf_small, scratch):

@@ -36,6 +36,25 @@ def test_risk_scan_reads_only_needed_columns(spark, sf_small):
     assert "bug_description" not in plan and "app_version" not in plan
 
 
+def test_document_weights_are_not_shuffled(spark, sf_small):
+    plan = _plan(text.description_tfidf(spark, sf_small))
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
+def test_label_codes_scan_once_without_descriptions(spark, sf_small):
+    plan = status.status_label_codes(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and "best" in plan
+    scan = _plan(status.status_label_codes(spark, sf_small))
+    assert "bug_description" not in scan
+
+
+def test_risk_weights_change_the_scores(spark, sf_small):
+    by_severity = risk.module_risk_scores(spark, sf_small, weights=(0, 1, 0)).collect()
+    order = sorted(by_severity, key=lambda r: -(r["avg_severity"] or 0))
+    assert by_severity and max(r["risk_score"] for r in by_severity) == 100.0
+    assert next(r for r in by_severity if r["rank"] == 1)["avg_severity"] == order[0]["avg_severity"]
+
+
 def test_scores_and_shares_are_bounded(spark, data_root):
     folder = f"{data_root}/odd"
     scores = risk.module_risk_scores(spark, folder).where(F.col("risk_score").isNotNull())

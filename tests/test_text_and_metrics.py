@@ -13,10 +13,9 @@ from bugscope.operators import text as T
 def test_tfidf_small_corpus(spark):
     docs = spark.createDataFrame([(1, "login fails"), (2, "the login"), (3, "a")],
                                  "doc_id bigint, text string")
-    counts = T.term_counts(docs, "doc_id", "text")
-    vocab = T.vocabulary(counts)
+    vocab = T.vocabulary(docs, "doc_id", "text")
     weights = {(r["doc_id"], r["term"]): r["weight"]
-               for r in T.tfidf(counts, vocab, T.count_documents(docs), "doc_id").collect()}
+               for r in T.tfidf(T.tfidf_vectors(docs, vocab, "doc_id", "text"), vocab, "doc_id").collect()}
     idf = {r["term"]: r["doc_freq"] for r in vocab.collect()}
     assert idf == {"login": 2, "fails": 1, "login fails": 1}
     assert math.log(4 / 3) + 1 == pytest.approx(1.287682, abs=1e-6)
@@ -41,7 +40,7 @@ def test_tokens_unicode_repeats_and_bigrams(spark):
 
 def test_vocabulary_cap_and_index(spark):
     docs = spark.createDataFrame([(i, f"w{i % 7} w{i % 3}") for i in range(50)], "doc_id bigint, text string")
-    vocab = T.vocabulary(T.term_counts(docs, "doc_id", "text"), max_features=4).orderBy("index").collect()
+    vocab = T.vocabulary(docs, "doc_id", "text", max_features=4).orderBy("index").collect()
     assert [r["index"] for r in vocab] == [0, 1, 2, 3]
     assert [r["term"] for r in vocab] == sorted(r["term"] for r in vocab)
 
