@@ -11,32 +11,32 @@ from bugscope.schema import (APP_VERSION, BUG_ID, DESCRIPTION, FIX_DAYS, MODULE,
                              OCCURRENCES, SEVERITY, STATUS, UNRESOLVED_STATUSES)
 
 
-def value_counts(bugs: DataFrame, col: str) -> DataFrame:
+def value_counts(bugs: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows per distinct non-null value, its share of non-null rows and its position.
 
     Values compare exactly (case and spaces count). Position runs 1.. by count
     descending, ties by value. The window runs on the aggregated table, which
-    has one row per distinct value.
+    has one row per distinct value. With ``by``, each group is counted on its own.
     """
-    counts = bugs.where(F.col(col).isNotNull()).groupBy(col) \
+    counts = bugs.where(F.col(col).isNotNull()).groupBy(*by, col) \
         .agg(F.count(F.lit(1)).alias("bug_rows"))
-    return rank_counts(counts, col)
+    return rank_counts(counts, col, by)
 
 
-def rank_counts(counts: DataFrame, col: str) -> DataFrame:
+def rank_counts(counts: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Share and position for an aggregated (value, bug_rows) table."""
-    everything = Window.partitionBy()
-    order = Window.orderBy(F.col("bug_rows").desc(), F.col(col).asc())
+    group = Window.partitionBy(*by)
+    order = group.orderBy(F.col("bug_rows").desc(), F.col(col).asc())
     return counts.select(
-        col, "bug_rows",
-        (F.col("bug_rows") / F.sum("bug_rows").over(everything)).alias("share"),
+        *by, col, "bug_rows",
+        (F.col("bug_rows") / F.sum("bug_rows").over(group)).alias("share"),
         F.row_number().over(order).cast("bigint").alias("position"))
 
 
-def version_severity_trend(bugs: DataFrame) -> DataFrame:
-    """Rows per (app version, severity) pair that occurs with both set."""
+def version_severity_trend(bugs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per (app version, severity) pair that occurs with both set (in each ``by`` group)."""
     return (bugs.where(F.col(APP_VERSION).isNotNull() & F.col(SEVERITY).isNotNull())
-            .groupBy(APP_VERSION, SEVERITY).agg(F.count(F.lit(1)).alias("bug_rows")))
+            .groupBy(*by, APP_VERSION, SEVERITY).agg(F.count(F.lit(1)).alias("bug_rows")))
 
 
 def top_bugs(current: DataFrame, n: int = 10) -> DataFrame:

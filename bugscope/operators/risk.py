@@ -15,6 +15,7 @@ from bugscope.schema import (BUG_ID, FIX_DAYS, MODULE, OCCURRENCES, SEVERITY,
 
 # Default weights of occurrences, severity and reopen rate in the risk score.
 RISK_WEIGHTS = (0.35, 0.35, 0.30)
+RISK_FACTORS = ["total_occurrences", "avg_severity", "reopen_rate"]
 
 MODULE_STATS_COLUMNS = ["module", "total_bugs", "total_occurrences", "avg_severity",
                         "reopened_count", "avg_fix_time", "reopen_rate"]
@@ -57,29 +58,31 @@ def with_group_range(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> D
                      *[F.max(c).over(group).alias(f"{c}_max") for c in cols])
 
 
+def with_risk_factors(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``norm_<factor>`` columns: each factor min-max normalised across the modules of its group."""
+    ranged = with_group_range(stats, by, RISK_FACTORS)
+    return ranged.select(*stats.columns, *[
+        minmax_norm(F.col(c).cast("double"), F.col(f"{c}_min").cast("double"),
+                    F.col(f"{c}_max").cast("double")).alias(f"norm_{c}") for c in RISK_FACTORS])
+
+
+def unrounded_score(weights: Sequence[float | Column]) -> Column:
+    """``(w1·occ + w2·sev + w3·reopen) × 100`` over ``with_risk_factors`` columns."""
+    occurrences, severity, reopen = (F.col(f"norm_{c}") * w for c, w in zip(RISK_FACTORS, weights, strict=True))
+    return (occurrences + severity + reopen) * F.lit(100.0)
+
+
 def score_risk(stats: DataFrame, by: Sequence[str] = (),
                weights: Sequence[float] = RISK_WEIGHTS) -> DataFrame:
     """Risk score, level and rank from ``module_stats`` output.
 
-    Each factor is min-max normalised across the modules of its group, then
-    ``(w1·occ + w2·sev + w3·reopen) × 100`` is rounded half to even to one
-    decimal. A null factor gives a null score, ranked last.
+    The score is rounded half to even to one decimal. A null factor gives a
+    null score, ranked last.
     """
-    factors = ["total_occurrences", "avg_severity", "reopen_rate"]
-    ranged = with_group_range(stats, by, factors)
-
-    def norm(c: str) -> Column:
-        return minmax_norm(F.col(c).cast("double"), F.col(f"{c}_min").cast("double"),
-                           F.col(f"{c}_max").cast("double"))
-
-    w_occ, w_sev, w_reopen = (float(w) for w in weights)
-    raw = (norm("total_occurrences") * F.lit(w_occ)
-           + norm("avg_severity") * F.lit(w_sev)
-           + norm("reopen_rate") * F.lit(w_reopen)) * F.lit(100.0)
-    score = round_half_even(raw, 1)
+    score = round_half_even(unrounded_score([float(w) for w in weights]), 1)
     order = Window.partitionBy(*by).orderBy(F.col("risk_score").desc_nulls_last(),
                                             F.col(MODULE).asc())
-    return (ranged.withColumn("risk_score", score)
+    return (with_risk_factors(stats, by).withColumn("risk_score", score)
             .withColumn("risk_level", risk_level(F.col("risk_score")))
             .withColumn("rank", F.row_number().over(order).cast("bigint"))
             .select(*by, *RISK_COLUMNS))
@@ -96,10 +99,10 @@ def module_risk_by_version(bugs: DataFrame, weights: Sequence[float] = RISK_WEIG
     return scored.select(*RISK_COLUMNS, "app_version")
 
 
-def risk_table(risk: DataFrame) -> DataFrame:
+def risk_table(risk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The risk page's table, with the reopen rate as percent text."""
     return risk.select(
-        MODULE, "risk_score", "risk_level", "total_bugs", "total_occurrences",
+        *by, MODULE, "risk_score", "risk_level", "total_bugs", "total_occurrences",
         percent_text(F.col("reopen_rate")).alias("reopen_rate_pct"),
         round_half_even(F.col("avg_fix_time"), 1).alias("avg_fix_time_1dp"))
 
@@ -107,12 +110,12 @@ def risk_table(risk: DataFrame) -> DataFrame:
 RISK_LEVELS = ["High", "Medium", "Low"]
 
 
-def risk_level_counts(risk: DataFrame) -> DataFrame:
-    """Modules per risk level: always three rows, zeros included."""
-    counts = risk.agg(*[F.count_if(F.col("risk_level") == lvl).alias(lvl) for lvl in RISK_LEVELS])
+def risk_level_counts(risk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Modules per risk level: always three rows (in each ``by`` group), zeros included."""
+    counts = risk.groupBy(*by).agg(*[F.count_if(F.col("risk_level") == lvl).alias(lvl) for lvl in RISK_LEVELS])
     pairs = ", ".join(f"'{lvl}', `{lvl}`" for lvl in RISK_LEVELS)
-    return counts.selectExpr(f"stack({len(RISK_LEVELS)}, {pairs}) AS (risk_level, modules)") \
-        .select("risk_level", F.col("modules").cast("bigint"))
+    return counts.selectExpr(*by, f"stack({len(RISK_LEVELS)}, {pairs}) AS (risk_level, modules)") \
+        .select(*by, "risk_level", F.col("modules").cast("bigint"))
 
 
 # Radar factors: output name and source column.
@@ -143,10 +146,10 @@ def risk_factor_profile(risk: DataFrame, n: int = 5, eps: float = 1e-9) -> DataF
         .select(MODULE, "factor", "value", "rank")
 
 
-def testing_priorities(risk: DataFrame) -> DataFrame:
+def testing_priorities(risk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Modules in risk order with reopen percent and recommended coverage."""
     return risk.select(
-        "rank", MODULE, "risk_score", "risk_level",
+        *by, "rank", MODULE, "risk_score", "risk_level",
         percent_text(F.col("reopen_rate")).alias("reopen_pct"),
         "total_occurrences",
         coverage_tier(F.col("risk_score")).alias("coverage"))

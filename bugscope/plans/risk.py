@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bugscope.operators import risk as R
+from bugscope.operators.risk_weights import best_weights, weight_agreement
 from bugscope.plans.common import LOADED_BUGS_SQL, loaded_bugs
+from bugscope.sources.catalog import read_app_releases
+from bugscope.workspace import new_run_dir, write_table
 
 
 def module_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,21 @@ def hotspot_modules(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.hotspot_modules(loaded_bugs(spark, data_dir))
 
 
+def tune_risk_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well each weighting of the risk factors would have foreseen releases' severe bugs.
+
+    Also writes ``module_risk_scores`` of the whole export under the best
+    weights, or under the usual ones if no release can be judged.
+    """
+    out_dir = out_dir or new_run_dir(spark, "tune_risk_weights")
+    bugs = loaded_bugs(spark, data_dir)
+    agreement = write_table(weight_agreement(spark, bugs, read_app_releases(spark, data_dir)),
+                            f"{out_dir}/weight_agreement")
+    write_table(R.module_risk_scores(bugs, best_weights(agreement) or R.RISK_WEIGHTS),
+                f"{out_dir}/module_risk_scores")
+    return agreement
+
+
 _MODULE_STATS_CTE = """,
 stats AS (
   SELECT module,
@@ -200,3 +218,50 @@ SELECT module, total_bugs, total_occurrences, avg_severity, reopened_count, avg_
        row_number() OVER (PARTITION BY app_version ORDER BY risk_score DESC NULLS LAST, module ASC) AS rank,
        app_version
 FROM scored"""
+
+# Reference SQL (DuckDB) of tune_risk_weights.
+TUNE_RISK_WEIGHTS_SQL = "WITH " + LOADED_BUGS_SQL + """,
+cal AS (SELECT app_version, CAST(release_date AS DATE) AS released FROM app_releases),
+stats AS (
+  SELECT cal.app_version, module, CAST(coalesce(sum(occurrences), 0) AS DOUBLE) AS o,
+         avg(CASE severity WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 WHEN 'High' THEN 3 END) AS s,
+         CASE WHEN count(bug_id) > 0
+              THEN CAST(count(*) FILTER (WHERE status = 'Reopened') AS DOUBLE) / count(bug_id) END AS r
+  FROM loaded JOIN cal ON report_date < released WHERE module IS NOT NULL GROUP BY cal.app_version, module
+),
+normed AS (
+  SELECT app_version, module,
+         CASE WHEN max(o) OVER w > min(o) OVER w THEN (o - min(o) OVER w) / (max(o) OVER w - min(o) OVER w) ELSE 0 END AS o,
+         CASE WHEN s IS NULL THEN NULL WHEN max(s) OVER w > min(s) OVER w
+              THEN (s - min(s) OVER w) / (max(s) OVER w - min(s) OVER w) ELSE 0 END AS s,
+         CASE WHEN r IS NULL THEN NULL WHEN max(r) OVER w > min(r) OVER w
+              THEN (r - min(r) OVER w) / (max(r) OVER w - min(r) OVER w) ELSE 0 END AS r
+  FROM stats WINDOW w AS (PARTITION BY app_version)
+),
+outcome AS (
+  SELECT app_version, module, count(*) AS severe FROM loaded JOIN cal USING (app_version)
+  WHERE severity = 'High' AND report_date >= released GROUP BY app_version, module
+),
+triples AS (
+  SELECT a.range AS a, b.range AS b, 100 - a.range - b.range AS c
+  FROM range(0, 101, 5) a, range(0, 101, 5) b WHERE a.range + b.range <= 100
+),
+scored AS (
+  SELECT a, b, c, app_version, coalesce(severe, 0) AS severe, round((o * a + s * b + r * c), 7) AS score
+  FROM triples, normed LEFT JOIN outcome USING (app_version, module) WHERE o + s + r IS NOT NULL
+),
+ranked AS (
+  SELECT a, b, c, app_version,
+         rank() OVER (PARTITION BY a, b, c, app_version ORDER BY score)
+         + (count(*) OVER (PARTITION BY a, b, c, app_version, score) - 1) / 2.0 AS x,
+         rank() OVER (PARTITION BY a, b, c, app_version ORDER BY severe)
+         + (count(*) OVER (PARTITION BY a, b, c, app_version, severe) - 1) / 2.0 AS y
+  FROM scored
+),
+agreed AS (
+  SELECT a, b, c, app_version, corr(x, y) AS agreement FROM ranked
+  GROUP BY a, b, c, app_version HAVING min(x) < max(x) AND min(y) < max(y)
+)
+SELECT a AS occurrences_pct, b AS severity_pct, c AS reopen_pct, count(agreement) AS releases,
+       avg(agreement) AS agreement
+FROM triples LEFT JOIN agreed USING (a, b, c) GROUP BY a, b, c"""
