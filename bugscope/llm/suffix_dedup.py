@@ -72,28 +72,37 @@ def cover_positions(text: bytes) -> np.ndarray:
     return np.concatenate(found, 1) if found else np.zeros((4, 0), np.int64)
 
 
+def _packed(position, first, last):
+    """A cover position and the strings that share it as one number, as very many of them are shuffled."""
+    return position << 16 | (position - first) << 8 | (position - last)
+
+
+def _unpacked(place):
+    position = place >> 16
+    return position, position - (place >> 8 & 255), position - (place & 255)
+
+
 def _scan(batches):
     for batch in batches:
         docs, texts = (c.to_pylist() for c in batch.columns)
         found = [cover_positions(t.encode()) for t in texts]
         names = np.repeat(np.array(docs, np.int64), [f.shape[1] for f in found])
         sample, position, first, last = np.concatenate(found, 1) if found else np.zeros((4, 0), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (names, sample, position, first, last)],
-                                         names=["doc", "sample", "position", "first", "last"])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (names, sample, _packed(position, first, last))],
+                                         names=["doc", "sample", "place"])
 
 
 def _contexts(batches):
     """Cut the bytes that decide about the strings of each marked cover position."""
-    schema = pa.schema([("sample", pa.int64()), ("doc", pa.int64()), ("position", pa.int64()),
-                        ("first", pa.int64()), ("last", pa.int64()), ("left", pa.binary()),
-                        ("right", pa.binary())])
+    schema = pa.schema([("bucket", pa.int64()), ("doc", pa.int64()), ("place", pa.int64()),
+                        ("left", pa.binary()), ("right", pa.binary())])
     for batch in batches:
         rows = []
         for doc, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "marks")), strict=True):
             data = text.encode()
             for m in marks:
-                at, first, last = m["position"], m["first"], m["last"]
-                rows.append((m["sample"], doc, at, first, last, data[first:at], data[at:last + LENGTH]))
+                at, first, last = _unpacked(m["place"])
+                rows.append((m["bucket"], doc, m["place"], data[first:at], data[at:last + LENGTH]))
         for at in range(0, len(rows), 20_000):
             columns = zip(*rows[at:at + 20_000], strict=True)
             yield pa.RecordBatch.from_arrays(
@@ -112,7 +121,7 @@ def _sorted_ranks(strings: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
 def repeated_strings(rows: pd.DataFrame) -> pd.DataFrame:
     """Spans (doc, start, stop) covered by strings that occur twice or more among the rows' contexts."""
     n = len(rows)
-    position, first, last = (rows[c].to_numpy() for c in ("position", "first", "last"))
+    position, first, last = _unpacked(rows["place"].to_numpy())
     right, right_shared = _sorted_ranks(np.array(rows["right"].tolist(), f"S{LENGTH}"), LENGTH)
     left, left_shared = _sorted_ranks(np.array([x[::-1] for x in rows["left"]], f"S{BACK + 1}"), BACK + 1)
     right_rank, left_rank = np.empty(n, np.int64), np.empty(n, np.int64)
@@ -140,11 +149,12 @@ def _names(batches):
         for doc, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "marks")), strict=True):
             data = np.frombuffer(text.encode(), np.uint8)
             for m in marks:
-                part = data[m["first"]:m["last"] + LENGTH]
+                _, first, last = _unpacked(m["place"])
+                part = data[first:last + LENGTH]
                 whole, = _hashes(part, (LENGTH,))
                 half, = _hashes(part[::-1], (LENGTH,))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(whole), doc)), pa.array(np.arange(m["first"], m["last"] + 1)),
+                    [pa.array(np.full(len(whole), doc)), pa.array(np.arange(first, last + 1)),
                      pa.array(whole.view(np.int64)), pa.array(half[::-1].view(np.int64))],
                     names=["doc", "start", "name", "name2"])
 
@@ -191,19 +201,19 @@ def remove_repeats(docs: DataFrame, carried: list[str] | None = None, hot: int =
     # Both joins below read the texts from one shuffle.
     base = docs.select(*carried, text.alias("text"), F.xxhash64("doc_id", text).alias("doc"))
     cover = scratch_table(base.select("doc", "text").mapInArrow(
-        _scan, "doc long, sample long, position long, first long, last long"), "cover")
+        _scan, "doc long, sample long, place long"), "cover")
     counts = scratch_table(cover.groupBy("sample").agg(F.count("*").alias("n")).filter("n > 1"), "cover")
+    buckets = 1 + cover.count() // SAMPLES_PER_BUCKET
+    bucket = F.pmod(F.xxhash64("sample"), F.lit(buckets)).alias("bucket")
 
     def marked(condition: str) -> DataFrame:
         marks = cover.join(counts.filter(condition), "sample", "left_semi").groupBy("doc").agg(
-            F.collect_set(F.struct("sample", "position", "first", "last")).alias("marks"))
+            F.collect_set(F.struct(bucket, "place")).alias("marks"))
         return base.join(marks, "doc")
 
-    buckets = 1 + cover.count() // SAMPLES_PER_BUCKET
     contexts = marked(f"n <= {hot}").mapInArrow(
-        _contexts, "sample long, doc long, position long, first long, last long, left binary, right binary")
-    spans = contexts.groupBy(F.pmod(F.xxhash64("sample"), F.lit(buckets)).alias("bucket")).applyInPandas(
-        repeated_strings, "doc long, start long, stop long")
+        _contexts, "bucket long, doc long, place long, left binary, right binary")
+    spans = contexts.groupBy("bucket").applyInPandas(repeated_strings, "doc long, start long, stop long")
     if not counts.filter(f"n > {hot}").isEmpty():
         # Too many occurrences to sort together: name each string and count names, partly before the shuffle.
         named = marked(f"n > {hot}").mapInArrow(_names, "doc long, start long, name long, name2 long")
