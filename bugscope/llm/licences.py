@@ -19,12 +19,23 @@ CUES = r"(?i)licen[cs]|permission|redistribution|public domain|warranty"
 SPELLINGS = [(r"\blicenc", "licens"), (r"\bv(?=\d)", "version "), (r"\bhttps?\b", "http"),
              (r"\bsub licens", "sublicens"), (r"\bnon commercial\b", "noncommercial"),
              (r"\bcopyright (holder|owner)s?\b", "copyright holder"), (r"\bper cent\b", "percent"),
-             (r"\bthe above copyright notice\b", "above copyright notice")]
+             (r"\bthe above copyright notice\b", "above copyright notice"),
+             (r"\b(51 franklin st(reet)?|59 temple place|675 mass ave) .{0,50}?\busa\b ?", "")]
+_GAP = r"[^\p{L}\p{N}]+"
+# Copyright statements that belong to a licence's own text; they may be wrapped anywhere.
+BLANK_OWNERS = (r"(?i)\bcopyright (c )?(all rights reserved|((\d{4}|19xx|19yy|yyyy|year) )+"
+                r"(free software foundation inc|name of author|name of copyright owner))\b( https? fsf org\b)?"
+                ).replace(" ", _GAP)
+# Lines that name an owner. A wrapped sentence of a licence may also start a line with "copyright" or "(c)".
+OWNER_LINES = (r"(?im)^[\s*#/]*(copyright\b(?! (notices?|holders?|owners?|ownership|and|or|laws?|line|disclaimer|interest|"
+               r"permission|on|licen[cs]es?|those|like|patent|also|treaty|statement|if|doctrines|are|"
+               r"the (software|library))\b)|\(c\)(?! (you must|the licen[cs]es|under patent|representations)\b)|©|"
+               r"all rights reserved)[^\n]*$").replace(" ", _GAP)
 
 
 def canonical(text: Column) -> Column:
     """A licence text without the differences that don't matter."""
-    no_owner = F.regexp_replace(text, r"(?im)^[\s*#/]*(copyright\b|\(c\)|©|all rights reserved)[^\n]*$", " ")
+    no_owner = F.regexp_replace(F.regexp_replace(text, BLANK_OWNERS, " "), OWNER_LINES, " ")
     plain = F.lower(F.regexp_replace(no_owner, r"[^\p{L}\p{N}]+", " "))
     for pattern, word in SPELLINGS:
         plain = F.regexp_replace(plain, pattern, word)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 from array import array
 from collections import Counter
 
@@ -201,6 +202,17 @@ def test_licences_survive_other_spellings(spark):
     assert all(re.search(licences.CUES, text) for _, text in texts if "under" not in text[:40])
 
 
+def wrapped(text: str, width: int) -> str:
+    return "\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in text.split("\n\n"))
+
+
+def test_wrapped_licences_are_found(spark):
+    rows = [(f"{name} {width}", wrapped(text, width)) for name, text in licence_texts.LICENCE_TEXTS
+            for width in range(30, 101, 5)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).filter("whole_text")
+    assert Counter((r.doc_id, r.licence) for r in found.collect()) == Counter((d, d.split()[0]) for d, _ in rows)
+
+
 def _labelled(spark):
     # Invented texts: mild insults mark the toxic ones, symbols the poor ones.
     rows = []
