@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope.llm.common import read_documents
-from bugscope.llm.licence_texts import LICENCE_NOTICES, LICENCE_TEXTS
+from bugscope.llm.licence_texts import LICENCE_DIGESTS, LICENCE_NOTICES, LICENCE_TEXTS
 
 # Every known text holds one of these words, so a text without them needs no digest.
 CUES = r"(?i)licen[cs]|permission|redistribution|public domain|warranty"
@@ -46,8 +46,11 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """``licence`` (SPDX identifier) and ``digest`` of every known text and notice."""
     known = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text"))
              for texts in (LICENCE_TEXTS, LICENCE_NOTICES) for name, text in texts]
-    return (spark.range(1).select(F.explode(F.array(*known)).alias("known")).select("known.*")
-            .select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct())
+    short = (spark.range(1).select(F.explode(F.array(*known)).alias("known")).select("known.*")
+             .select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")))
+    long = [F.struct(F.lit(name).alias("licence"), F.lit(digest).alias("digest"))
+            for name, digests in LICENCE_DIGESTS.items() for digest in digests]
+    return short.union(spark.range(1).select(F.explode(F.array(*long)).alias("known")).select("known.*")).distinct()
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -59,16 +62,17 @@ def find_licences(docs: DataFrame) -> DataFrame:
     several times in a document gives one row. Null and empty texts match
     nothing. Repeated document rows give repeated rows.
     """
-    unit = F.struct
+    def digest(part: Column) -> Column:
+        return F.sha2(canonical(part), 256)
+
+    def found_as(part: Column, whole: bool) -> Column:
+        return F.struct(part.alias("digest"), F.lit(whole).alias("whole_text"))
+
     lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(CUES))
-    units = F.concat(F.array(unit(F.col("text").alias("text"), F.lit(True).alias("whole_text"))),
-                     F.transform(lines, lambda line: unit(line.alias("text"), F.lit(False).alias("whole_text"))))
-    digests = F.transform(units, lambda u: unit(F.sha2(canonical(u["text"]), 256).alias("digest"),
-                                                u["whole_text"].alias("whole_text")))
     # A digest found twice in a document counts once; the whole text comes first.
-    first = F.filter(digests, lambda d, i: F.array_position(
-        F.transform(digests, lambda x: x["digest"]), d["digest"]) == i + 1)
-    found = (docs.filter(F.col("text").rlike(CUES)).select("doc_id", F.explode(first).alias("found"))
+    others = F.array_except(F.transform(lines, digest), F.array(digest(F.col("text"))))
+    units = F.concat(F.array(found_as(digest(F.col("text")), True)), F.transform(others, lambda d: found_as(d, False)))
+    found = (docs.filter(F.col("text").rlike(CUES)).select("doc_id", F.explode(units).alias("found"))
              .select("doc_id", "found.*"))
     # The list of known licences is fixed, so it fits every executor.
     return found.join(F.broadcast(known_licences(docs.sparkSession)), "digest").select(

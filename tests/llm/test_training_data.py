@@ -213,6 +213,22 @@ def test_wrapped_licences_are_found(spark):
     assert Counter((r.doc_id, r.licence) for r in found.collect()) == Counter((d, d.split()[0]) for d, _ in rows)
 
 
+LONG_LICENCES = {"Apache-2.0": "Apache-2.0", "GPL-1": "GPL-1.0-only", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only",
+                 "LGPL-2": "LGPL-2.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-1.1": "MPL-1.1",
+                 "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+
+
+@pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="needs Debian's licence texts")
+def test_long_licences_are_found(spark):
+    rows = []
+    for file, name in LONG_LICENCES.items():
+        with open(f"/usr/share/common-licenses/{file}", encoding="utf-8") as f:
+            text = f.read()
+        rows += [(f"{name} 0", text), *((f"{name} {width}", wrapped(text, width)) for width in (40, 72, 100))]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).filter("whole_text")
+    assert Counter((r.doc_id, r.licence) for r in found.collect()) == Counter((d, d.split()[0]) for d, _ in rows)
+
+
 def _labelled(spark):
     # Invented texts: mild insults mark the toxic ones, symbols the poor ones.
     rows = []
