@@ -14,7 +14,7 @@ from bugscope.llm.common import read_documents
 from bugscope.llm.licence_texts import LICENCE_DIGESTS, LICENCE_NOTICES, LICENCE_TEXTS
 
 # Every known text holds one of these words, so a text without them needs no digest.
-CUES = r"(?i)licen[cs]|permission|redistribution|public domain|warranty"
+CUES = r"(?i)licen[cs]|permission|redistribution|public domain|warranty|(released|distributed)[^\p{L}\p{N}]+under"
 # Spellings that count as the same, as (pattern, word) on lower-case text without punctuation.
 SPELLINGS = [(r"\blicenc", "licens"), (r"\bv(?=\d)", "version "), (r"\bhttps?\b", "http"),
              (r"\bsub licens", "sublicens"), (r"\bnon commercial\b", "noncommercial"),

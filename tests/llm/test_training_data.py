@@ -196,10 +196,14 @@ def test_licences_survive_other_spellings(spark):
             (5, ""), (6, "MIT License and more words")]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {tuple(r) for r in found} == {(1, "MIT", True), (2, "Apache-2.0", False)}
-    import re
 
-    texts = licence_texts.LICENCE_TEXTS + licence_texts.LICENCE_NOTICES
-    assert all(re.search(licences.CUES, text) for _, text in texts if "under" not in text[:40])
+
+def test_every_known_text_and_notice_is_found(spark):
+    known = licence_texts.LICENCE_TEXTS + licence_texts.LICENCE_NOTICES
+    rows = [(i, text if whole else f"Intro\n{text}\nMore", whole) for i, (_, text) in enumerate(known)
+            for whole in ((True, False) if "\n" not in text else (True,))]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string, whole boolean")).collect()
+    assert Counter(map(tuple, found)) == Counter((i, known[i][0], whole) for i, _, whole in rows)
 
 
 def wrapped(text: str, width: int) -> str:
