@@ -68,8 +68,9 @@ def top_of_batch(query: np.ndarray, to_pivots: np.ndarray, own_id: int, ids: np.
         if len(best) == k and bound[some[0]] < -best[-1][0]:
             break
         scores = vectors[some] @ query
-        best = sorted(best + [(-s, i) for s, i in zip(scores.tolist(), ids[some].tolist(), strict=True)
-                              if i != own_id and (len(best) < k or s >= -best[-1][0])])[:k]
+        # Repeats of a row take one place, or they would push out others.
+        best = sorted({*best, *((-s, i) for s, i in zip(scores.tolist(), ids[some].tolist(), strict=True)
+                                if i != own_id and (len(best) < k or s >= -best[-1][0]))})[:k]
     return best
 
 
@@ -79,8 +80,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = TOP_K,
 
     Both tables hold ``vec_id`` and ``vector`` (integers). A query never finds
     rows with its own id; fewer candidates than ``k`` give fewer rows; ties go
-    to the smaller id. Vectors shorter than the longest end in zeros. Returns
-    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
+    to the smaller id. Repeated rows of either table count once. Vectors
+    shorter than the longest end in zeros. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
     spark = vectors.sparkSession
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)

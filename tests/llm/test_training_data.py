@@ -190,6 +190,13 @@ def test_vector_search_equals_brute_force(spark, block):
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == best
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(0, [1, 1])] * 2 + [(9, [9, 9])] * 5 + [(i, [i, i]) for i in range(1, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").coalesce(1)
+    found = vector_search.nearest_vectors(vectors.filter("vec_id = 0"), vectors).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(i, 10 - i, 20 - 2 * i) for i in range(1, 6)]
+
+
 def test_licences_survive_other_spellings(spark):
     mit = licence_texts.MIT.replace("MIT License", "Copyright (c) 2020 Somebody").upper().replace(",", " ,")
     rows = [(1, mit), (2, "Intro\nLicensed under the Apache Licence, version 2.0\nMore"), (3, "no licence here"), (4, None),
