@@ -20,11 +20,11 @@ from bugscope.llm.common import read_documents
 from bugscope.sources.catalog import read_table
 from bugscope.workspace import scratch_table
 
-WORD_BUCKETS = 1 << 9
-SHAPE_BUCKETS = 1 << 8
+WORD_BUCKETS = 1 << 11
+SHAPE_BUCKETS = 1 << 9
 FACTORS = 4
-TRAINING_ROWS = 6_000  # labelled documents the model learns from, at most
-TRAINING_TASKS = 6      # the sample is small; each of many passes over it should be short
+TRAINING_ROWS = 20_000  # labelled documents the model learns from, at most
+TRAINING_TASKS = 6       # the sample is small; each of many passes over it should be short
 STEPS = 12
 
 
@@ -45,6 +45,7 @@ def structure(text: Column, words: Column) -> Column:
     statistics = {
         "symbols": _share(count_of(r"[\p{L}\p{N}\s.,]+"), length),
         "upper": _share(count_of(r"[^\p{Lu}]+"), length),
+        "digits": _share(count_of(r"[^\p{N}]+"), length),
         "spaces": _share(count, length),
         "distinct": _share(F.size(F.array_distinct(words)), count),
         "lines": _share(F.size(F.array_distinct(lines)), F.size(lines)),
@@ -71,7 +72,7 @@ def train_quality(labelled: DataFrame) -> Model | None:
                          .drop("text"), "quality").coalesce(TRAINING_TASKS).persist()
     if rows.isEmpty():
         return None
-    model = FMClassifier(featuresCol="features_", labelCol="quality", factorSize=FACTORS, maxIter=60,
+    model = FMClassifier(featuresCol="features_", labelCol="quality", factorSize=FACTORS, maxIter=120,
                          stepSize=0.1, regParam=1e-4, seed=42, probabilityCol="probability_",
                          rawPredictionCol="raw_", predictionCol="prediction_").fit(rows)
     rows.unpersist()

@@ -267,3 +267,9 @@ def test_quality_on_held_out_documents(spark, docs, none):
     assert found.filter("(score >= 0.5) != (quality = 1)").count() <= 3
     assert quality.score_quality(docs, model).filter("score between 0 and 1").count() == docs.count()
     assert quality.train_quality(none.withColumn("quality", F.lit(1))) is None
+
+
+def test_structure_tells_numbers_from_words(spark):
+    rows = spark.createDataFrame([("123 456 789",), ("abc def ghi",)], "text string")
+    numbers, letters = [set(r[0]) for r in rows.select(quality.structure(F.col("text"), F.split("text", " "))).collect()]
+    assert numbers - letters == {"digits=11"} and letters - numbers == {"digits=0"}
