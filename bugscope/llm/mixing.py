@@ -80,14 +80,22 @@ def mix_sources(docs: DataFrame, order: list[str], weights: tuple = WEIGHTS, mos
 def mixed_corpus(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, with its columns.
 
-    Only keys and sizes are sorted; the texts join the result. Repeated rows
-    are taken equally often.
+    Only keys and sizes are sorted; the texts join the result. Exact repeats of
+    a row share the copies that they are due together.
     """
-    sizes = docs.select(row_key().alias("row_key"), "source", word_count(F.col("text")).alias("size"))
-    taken = (mix_sources(sizes, ["row_key"]).groupBy("row_key").agg(F.max("copies").alias("copies_"))
-             .filter("copies_ > 0").withColumnRenamed("row_key", "row_key_"))
-    return (docs.join(taken, row_key() == F.col("row_key_"))
-            .withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies_")))).select(*docs.columns))
+    others = F.to_json(F.struct(*[c for c in docs.columns if c != "text"])).cast("binary")
+    key = F.unhex(F.md5(F.concat(row_key(), others)))
+    sizes = docs.select(key.alias("row_key"), "source", word_count(F.col("text")).alias("size"))
+    taken = (mix_sources(sizes, ["row_key"]).groupBy(F.col("row_key").alias("row_key_"))
+             .agg(F.sum("copies").alias("due_"), F.count("*").alias("rows_")).filter("due_ > 0"))
+    place = F.row_number().over(Window.partitionBy("row_key_").orderBy("row_key_"))
+
+    def dealt(rows: Column) -> Column:
+        return F.floor(F.col("due_") * rows / F.col("rows_"))
+
+    return (docs.join(taken, key == F.col("row_key_")).withColumn("place_", place)
+            .withColumn("copies_", dealt(F.col("place_")) - dealt(F.col("place_") - 1)).filter("copies_ > 0")
+            .withColumn("copy_", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies_")))).select(*docs.columns))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

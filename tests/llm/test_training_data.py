@@ -160,6 +160,13 @@ def test_mix_comes_near_its_targets(spark, docs):
     assert mixed.columns == docs.columns and 0 < mixed.count() < 3 * docs.count()
 
 
+def test_repeated_rows_share_their_copies(spark):
+    one = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"), F.lit("a").alias("source"))
+    same = spark.range(1000).select(F.lit(-1).alias("doc_id"), F.lit("two words").alias("text"), F.lit("b").alias("source"))
+    found = {r.source: r["count"] for r in mixing.mixed_corpus(one.union(same)).groupBy("source").count().collect()}
+    assert found == {"a": pytest.approx(2000 * 5 / 7, abs=1), "b": pytest.approx(2000 * 2 / 7, abs=1)}
+
+
 def test_fingerprints_estimate_likeness(docs, none):
     texts = [(r.doc_id, r.text or "") for r in docs.filter("doc_id is not null").distinct().orderBy("doc_id").collect()]
     found = weighted_fingerprint.fingerprint_documents(docs.filter("doc_id is not null").distinct()).toPandas()
