@@ -159,7 +159,16 @@ def _names(batches):
                     names=["doc", "start", "name", "name2"])
 
 
-def _cut_out(carried: list[str]):
+def _whole(data: bytes, start: int, stop: int) -> tuple[int, int]:
+    """The span with all of the UTF-8 characters that it cuts."""
+    while start > 0 and data[start] & 0xC0 == 0x80:
+        start -= 1
+    while stop < len(data) and data[stop] & 0xC0 == 0x80:
+        stop += 1
+    return start, stop
+
+
+def _cut_out(carried: list[str], whole_characters: bool):
     """Remove the union of its spans from each text."""
     def run(batches):
         for batch in batches:
@@ -167,7 +176,8 @@ def _cut_out(carried: list[str]):
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 data, parts, at, gone, count = text.encode(), [], 0, 0, 0
                 stop = -1
-                for s in sorted((s["start"], s["stop"]) for s in spans or ()):
+                cuts = [(s["start"], s["stop"]) for s in spans or ()]
+                for s in sorted(_whole(data, *c) for c in cuts) if whole_characters else sorted(cuts):
                     if s[0] > stop:
                         count += 1
                         parts.append(data[at:s[0]])
@@ -187,14 +197,16 @@ def _cut_out(carried: list[str]):
     return run
 
 
-def remove_repeats(docs: DataFrame, carried: list[str] | None = None, hot: int = HOT) -> DataFrame:
+def remove_repeats(docs: DataFrame, carried: list[str] | None = None, hot: int = HOT,
+                   whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a 200-byte string that also starts anywhere else in the table.
 
     Returns ``doc_id``, the ``carried`` columns, ``kept`` (the remaining bytes),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs). Texts are UTF-8
     bytes; null counts as empty; shorter texts stay as they are. Overlapping
     occurrences in one text count. Repeated rows repeat each other, so nothing
-    of 200 bytes or more is left of them. An empty table gives no rows.
+    of 200 bytes or more is left of them. An empty table gives no rows. With
+    ``whole_characters``, a character cut at an edge is removed too.
     """
     carried = ["doc_id", *(carried or [])]
     text = F.coalesce("text", F.lit(""))
@@ -223,7 +235,7 @@ def remove_repeats(docs: DataFrame, carried: list[str] | None = None, hot: int =
     found = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
     return base.join(found, "doc", "left").mapInArrow(
-        _cut_out(carried), f"{types}, kept binary, n_bytes long, n_removed long, n_spans long")
+        _cut_out(carried, whole_characters), f"{types}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

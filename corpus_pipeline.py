@@ -35,9 +35,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur elsewhere. Characters cut in half at an edge go too."""
-    left = remove_repeats(docs, carried=["lang", "source"])
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
-    return (left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    left = remove_repeats(docs, carried=["lang", "source"], whole_characters=True)
+    return (left.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long"))
             .select("doc_id", "text", "lang", "source", "n_chars"))
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bugscope.llm import (components, licence_texts, licences, mixing, packing, quality, sharding, simhash,
                           suffix_dedup, toxicity, vector_search, weighted_fingerprint)
 
@@ -124,6 +125,16 @@ def test_repeated_text_equals_brute_force(docs, none, hot):
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_only_characters_cut_at_an_edge_go(spark):
+    # Made-up texts: the letters around the passage share a byte, and some hold a replacement character.
+    passage = words(9, 60)
+    rows = [(1, f"one \ufffd é{passage}é end"), (2, f"two ĩ{passage}è \ufffd"), (3, "clean \ufffd text")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.without_repeated_text(spark, docs, "").collect()
+    assert {r.doc_id: r.text for r in found} == {1: "one \ufffd  end", 2: "two  \ufffd", 3: "clean \ufffd text"}
+
+
 def test_shards_are_equal_and_reproducible(spark, none):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"))
     found = sharding.shard_rows(rows, ["doc_id"], 16).toPandas().sort_values("doc_id")
