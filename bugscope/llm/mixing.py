@@ -88,7 +88,8 @@ def mixed_corpus(docs: DataFrame) -> DataFrame:
     sizes = docs.select(key.alias("row_key"), "source", word_count(F.col("text")).alias("size"))
     taken = (mix_sources(sizes, ["row_key"]).groupBy(F.col("row_key").alias("row_key_"))
              .agg(F.sum("copies").alias("due_"), F.count("*").alias("rows_")).filter("due_ > 0"))
-    place = F.row_number().over(Window.partitionBy("row_key_").orderBy("row_key_"))
+    # Repeats are equal, so any order will do; without one, the joined rows needn't be sorted again.
+    place = F.count("*").over(Window.partitionBy("row_key_").rowsBetween(Window.unboundedPreceding, 0))
 
     def dealt(rows: Column) -> Column:
         return F.floor(F.col("due_") * rows / F.col("rows_"))
