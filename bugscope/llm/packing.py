@@ -77,7 +77,7 @@ class WordIds(dict):
             lower = word.lower()
             ids = self[lower] if lower != word else array(
                 "I", [t.id for t in self.model.tokenize(word)]).tobytes()
-        elif word[-1:] in (".", ",") and word[:-1].isalpha():
+        elif word[-1:] in (".", ",") and word[:-1].lower().isalpha():  # lower-casing can add a mark
             ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()

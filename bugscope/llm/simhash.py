@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugscope.llm.common import read_documents, row_key
-from bugscope.llm.components import connected_components
+from bugscope.operators.components import connected_components
 from bugscope.workspace import scratch_table
 
 SHINGLE_WORDS = 4

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bugscope.llm.vectors import whole_vectors
 from bugscope.sources.catalog import read_table
 
 TOP_K = 5
@@ -24,16 +25,6 @@ QUERY_BLOCK = 5_000  # queries sent to every task at a time
 STEP = 64            # candidates a query evaluates between two looks at its bound
 
 
-def whole_vectors(vectors: DataFrame) -> DataFrame:
-    """Rows of ``vec_id`` and ``vector``, each component x as floor(256 * x).
-
-    Vectors that are null or empty, or hold a null, NaN or infinity, are left out.
-    """
-    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (vectors.filter(F.col("embedding").isNotNull() & (F.size("embedding") > 0)).filter(sound)
-            .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
-
-
 def _matrix(lists: list, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones end in zeros, longer ones are cut to ``width``."""
     out = np.zeros((len(lists), width), np.int64)
@@ -121,5 +112,5 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = TOP_K,
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every 50th embedding among all others."""
-    vectors = whole_vectors(read_table(spark, data_dir, "embeddings"))
+    vectors = whole_vectors(read_table(spark, data_dir, "embeddings"), "vec_id")
     return nearest_vectors(vectors.filter("vec_id % 50 = 0"), vectors)

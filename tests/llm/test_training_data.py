@@ -14,8 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from bugscope.llm import (components, licence_texts, licences, mixing, packing, quality, sharding, simhash,
-                          suffix_dedup, toxicity, vector_search, weighted_fingerprint)
+from bugscope.llm import (licence_texts, licences, mixing, packing, quality, sharding, simhash, suffix_dedup,
+                          toxicity, vector_search, weighted_fingerprint)
+from bugscope.llm.vectors import whole_vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, size string"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -31,7 +32,7 @@ def odd_texts() -> list[str | None]:
     """Null, empty and blank texts, copies, near copies, shared passages and a long text."""
     base, passage = words(1, 300), words(2, 60)
     return [None, "", " \t\n", "a", base, base, base.replace("green", "grey", 1), words(3, 80) + passage + words(4, 50),
-            passage + words(5, 90), "ab" * 300, words(6, 30_000), "Hello, World! It's 3.14", "\x1c a b <|endoftext|> c",
+            passage + words(5, 90), "ab" * 300, words(6, 30_000), "Hello, World! It's 3.14", "İ. Melih, İ,", "\x1c a b <|endoftext|> c",
             words(7, 2)]
 
 
@@ -101,13 +102,6 @@ def test_close_links_join_groups_of_near_copies():
     assert len(a) == len(b) == len(prints) - 5  # a tree within each of the five groups
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(
-        spark.createDataFrame([(100, 101), (101, 100), (7, 7)], "a long, b long"))
-    found = {r.node: r.component for r in components.connected_components(links).collect()}
-    assert found == {**{i: 0 for i in range(60)}, 100: 100, 101: 100}
-
-
 @pytest.mark.parametrize("hot", [suffix_dedup.HOT, 2])
 def test_repeated_text_equals_brute_force(docs, none, hot):
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
@@ -199,9 +193,9 @@ def test_vector_search_equals_brute_force(spark, block):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(400)]
     rows += [(400, None), (401, [float("nan")] * 8), (402, [1.0, None]), (403, rows[0][1]), (404, [float("inf")]), (405, [])]
-    vectors = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
-    known = {r.vec_id: np.array(r.vector) for r in vectors.collect()}
-    assert sorted(known) == [*range(400), 403]
+    vectors = whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id")
+    known = {r.vec_id: np.array(r.vector or [0] * 8) for r in vectors.collect()}
+    assert sorted(known) == [*range(400), 403, 405]
     found = vector_search.nearest_vectors(vectors.filter("vec_id % 50 = 0"), vectors, query_block=block).collect()
     for q in range(0, 400, 50):
         best = sorted((-int(v @ known[q]), i) for i, v in known.items() if i != q)[:5]
