@@ -13,4 +13,4 @@ Layout:
     streaming  Structured Streaming versions of the incremental views
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
