@@ -37,6 +37,16 @@ def current_bugs(bugs: DataFrame, description: bool = True) -> DataFrame:
             .select(BUG_ID, *[F.col(f"best.{c}").alias(c) for c in BUG_COLUMNS if c in CURRENT_ORDER + rest]))
 
 
+def with_descriptions(chosen: DataFrame, bugs: DataFrame) -> DataFrame:
+    """Add the current description to a few chosen current bugs.
+
+    Only rows of the chosen ids, which must be few enough to be sent to every
+    task, have their descriptions moved.
+    """
+    rows = bugs.join(F.broadcast(chosen.select(BUG_ID)), BUG_ID, "left_semi")
+    return chosen.join(current_bugs(rows).select(BUG_ID, DESCRIPTION), BUG_ID)
+
+
 def row_fingerprint(df: DataFrame) -> tuple[Column, Column, Column]:
     """Independent hashes of a whole row, 128 bits together.
 

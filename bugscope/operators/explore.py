@@ -39,17 +39,21 @@ def version_severity_trend(bugs: DataFrame, by: Sequence[str] = ()) -> DataFrame
             .groupBy(*by, APP_VERSION, SEVERITY).agg(F.count(F.lit(1)).alias("bug_rows")))
 
 
+TOP_BUG_COLUMNS = [BUG_ID, MODULE, DESCRIPTION, SEVERITY, OCCURRENCES, STATUS]
+
+
 def top_bugs(current: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` current bugs with the most occurrences, ties by bug id.
 
     Planned as a distributed top-k (each task keeps its best ``n``); the
-    position window then runs over at most ``n`` rows.
+    position window then runs over at most ``n`` rows. Descriptions are
+    returned if ``current`` has them.
     """
     top = (current.where(F.col(OCCURRENCES).isNotNull())
            .orderBy(F.col(OCCURRENCES).desc(), F.col(BUG_ID).asc()).limit(n))
     order = Window.orderBy(F.col(OCCURRENCES).desc(), F.col(BUG_ID).asc())
     return top.select(F.row_number().over(order).cast("bigint").alias("position"),
-                      BUG_ID, MODULE, DESCRIPTION, SEVERITY, OCCURRENCES, STATUS)
+                      *[c for c in TOP_BUG_COLUMNS if c in current.columns])
 
 
 def effort_distribution(bugs: DataFrame, bin_days: float = 1.0) -> DataFrame:

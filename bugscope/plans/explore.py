@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bugscope.operators import explore as X
-from bugscope.plans.common import CURRENT_BUGS_SQL, LOADED_BUGS_SQL, current, loaded_bugs
+from bugscope.operators.current import current_bugs, with_descriptions
+from bugscope.plans.common import CURRENT_BUGS_SQL, LOADED_BUGS_SQL, loaded_bugs
 from bugscope.schema import MODULE, SEVERITY, STATUS
 
 
@@ -26,7 +27,10 @@ def version_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_bugs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return X.top_bugs(current(spark, data_dir), n)
+    """The bugs with the most occurrences; descriptions are looked up once these are chosen."""
+    bugs = loaded_bugs(spark, data_dir)
+    top = with_descriptions(X.top_bugs(current_bugs(bugs, description=False), n), bugs)
+    return top.select("position", *X.TOP_BUG_COLUMNS)
 
 
 def effort_distribution(spark: SparkSession, data_dir: str, bin_days: float = 1.0) -> DataFrame:

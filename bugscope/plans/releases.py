@@ -9,9 +9,10 @@ from bugscope.operators import insights as I
 from bugscope.operators import quantiles as Q
 from bugscope.operators import releases as V
 from bugscope.operators import risk as R
+from bugscope.operators.current import current_bugs as _current
+from bugscope.operators.current import with_descriptions
 from bugscope.plans.common import CURRENT_BUGS_SQL, LOADED_BUGS_SQL, loaded_bugs
 from bugscope.plans.risk import RISK_CTE
-from bugscope.operators.current import current_bugs as _current
 from bugscope.schema import OCCURRENCES
 from bugscope.sources.catalog import read_app_releases
 
@@ -38,7 +39,10 @@ def approx_occurrence_quantile(spark: SparkSession, data_dir: str, q: float = 0.
 
 
 def reappearing_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.reappearing_bugs(_current(loaded_bugs(spark, data_dir)))
+    """Bugs likely to reappear; descriptions are looked up once these are chosen."""
+    bugs = loaded_bugs(spark, data_dir)
+    found = with_descriptions(Q.reappearing_bugs(_current(bugs, description=False)), bugs)
+    return found.select("position", *Q.REAPPEARING_COLUMNS)
 
 
 def facts_from(bugs: DataFrame) -> DataFrame:

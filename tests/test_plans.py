@@ -36,6 +36,16 @@ def test_risk_scan_reads_only_needed_columns(spark, sf_small):
     assert "bug_description" not in plan and "app_version" not in plan
 
 
+@pytest.mark.parametrize("job", [explore.top_bugs, releases.reappearing_bugs])
+def test_only_chosen_bugs_have_their_descriptions_moved(spark, sf_small, job):
+    """Wherever a shuffle or sort carries descriptions, the rows were limited to the chosen ids before."""
+    plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [line for line in plan if "FileScan" in line and "bug_description" in line.split("ReadSchema")[1]]
+    assert len(scans) == 1
+    after = plan[:plan.index(scans[0])]
+    assert any("LeftSemi" in line for line in after[-12:]), "\n".join(plan)
+
+
 def test_document_weights_are_not_shuffled(spark, sf_small):
     plan = _plan(text.description_tfidf(spark, sf_small))
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
