@@ -110,9 +110,14 @@ def risk_table(risk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 RISK_LEVELS = ["High", "Medium", "Low"]
 
 
-def risk_level_counts(risk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Modules per risk level: always three rows (in each ``by`` group), zeros included."""
+def risk_level_counts(risk: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None) -> DataFrame:
+    """Modules per risk level: always three rows (in each ``by`` group), zeros included.
+
+    ``groups`` lists all ``by`` groups, if some may have no module at all.
+    """
     counts = risk.groupBy(*by).agg(*[F.count_if(F.col("risk_level") == lvl).alias(lvl) for lvl in RISK_LEVELS])
+    if groups is not None:
+        counts = groups.join(counts, list(by), "left").fillna(0, RISK_LEVELS)
     pairs = ", ".join(f"'{lvl}', `{lvl}`" for lvl in RISK_LEVELS)
     return counts.selectExpr(*by, f"stack({len(RISK_LEVELS)}, {pairs}) AS (risk_level, modules)") \
         .select(*by, "risk_level", F.col("modules").cast("bigint"))

@@ -1,11 +1,12 @@
-"""The input tables of a data folder: ``<folder>/<table>.parquet``."""
+"""The input tables of a data folder: ``<folder>/<table>.parquet``; the bug export may be a CSV file."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bugscope.schema import RAW_BUG_SCHEMA
-from bugscope.workspace import is_directory
+from bugscope.sources.csv_io import read_bug_export_csv
+from bugscope.workspace import is_directory, path_exists
 
 BUG_REPORTS = "bug_reports"
 BUG_UPLOADS = "bug_uploads"
@@ -21,9 +22,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def bug_reports_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the bug export lies: ``bug_reports.parquet`` or, if there is none, ``bug_reports.csv``."""
+    stored, text = table_path(data_dir, BUG_REPORTS), f"{data_dir.rstrip('/')}/{BUG_REPORTS}.csv"
+    return text if not path_exists(spark, stored) and path_exists(spark, text) else stored
+
+
 def read_bug_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw bug export with its fixed schema (dates still text)."""
-    return spark.read.schema(RAW_BUG_SCHEMA).parquet(table_path(data_dir, BUG_REPORTS))
+    """The raw bug export with its fixed schema (dates still text), from Parquet or CSV."""
+    path = bug_reports_path(spark, data_dir)
+    if path.endswith(".csv"):
+        return read_bug_export_csv(spark, path)
+    return spark.read.schema(RAW_BUG_SCHEMA).parquet(path)
 
 
 def read_bug_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

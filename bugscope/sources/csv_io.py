@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugscope.schema import BUG_COLUMNS, BUG_SCHEMA, CSV_HEADERS, DATE_COLUMNS
+from bugscope.schema import BUG_COLUMNS, BUG_SCHEMA, CSV_HEADERS, DATE_COLUMNS, RAW_BUG_SCHEMA
 from bugscope.sources.bug_export import DATE_FORMAT, parse_date_strict
 
 # Tokens read as a missing value, besides the empty field.
@@ -47,22 +47,36 @@ def read_bugs_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = (
     unquoted empty field is null; for files from elsewhere, pass ``NULL_TOKENS``
     to read words such as ``NA`` as null too.
     """
-    def _null_tokens(col):
-        return F.when(col.isin(*null_tokens), F.lit(None).cast("string")).otherwise(col) if null_tokens else col
+    texts = _read_texts(spark, path, null_tokens)
+    cols = []
+    for field in BUG_SCHEMA.fields:
+        c = F.col(field.name)
+        if field.name in DATE_COLUMNS:
+            c = F.when(parse_date_strict(c).isNotNull() | c.isNull(), F.to_date(c, DATE_FORMAT)).otherwise(
+                F.to_date(F.raise_error(F.concat(F.lit("not a date: "), c))))
+        cols.append(c.cast(field.dataType).alias(field.name))
+    return texts.select(*cols)
+
+
+def read_bug_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV export as it comes from a tracker: dates stay text and words such as ``NA`` are null.
 
+    The result has the columns and types of the Parquet export. A malformed number raises an error.
+    """
+    texts = _read_texts(spark, path, NULL_TOKENS)
+    return texts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_BUG_SCHEMA.fields])
+
+
+def _read_texts(spark: SparkSession, path: str, null_tokens: Sequence[str]) -> DataFrame:
+    """All columns as text, found by their header names."""
     raw = (spark.read.option("header", "true").option("multiLine", "true")
            .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
            .option("emptyValue", _EMPTY_MARK)
            .option("inferSchema", "false").csv(path))
     cols = []
-    for field in BUG_SCHEMA.fields:
-        src = F.col(f"`{CSV_HEADERS[field.name]}`")
-        src = F.when(src == _EMPTY_MARK, F.lit("")).otherwise(src)
-        c = _null_tokens(src)
-        if field.name in DATE_COLUMNS:
-            c = F.when(c.isNull(), F.lit(None).cast("date")).otherwise(F.to_date(c, DATE_FORMAT))
-            c = F.when(c.isNull() | parse_date_strict(src).isNotNull() | _null_tokens(src).isNull(), c)
-        elif field.dataType.simpleString() != "string":
-            c = c.cast(field.dataType)
-        cols.append(c.alias(field.name))
+    for name in BUG_COLUMNS:
+        c = F.col(f"`{CSV_HEADERS[name]}`")
+        if null_tokens:
+            c = F.when(~c.isin(*null_tokens), c)
+        cols.append(F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c).alias(name))
     return raw.select(*cols)

@@ -7,6 +7,10 @@ import datetime
 from pyspark.sql import functions as F
 
 from bugscope.plans.ingest import parse_uploads, quarantine_of
+from bugscope.plans.profile import dataset_overview
+from bugscope.plans.releases import version_quality
+from bugscope.plans.risk import module_risk_scores
+from bugscope.schema import CSV_HEADERS
 from bugscope.sources import uploads as U
 from bugscope.sources.bug_export import load_bug_table
 from bugscope.sources.csv_io import read_bugs_csv, write_bugs_csv
@@ -114,3 +118,15 @@ def test_upload_quality_report(spark):
     assert (got[2]["data_lines"], got[2]["quarantined_lines"], got[2]["bad_fix_time"],
             got[2]["bad_release_date"], got[2]["missing_bug_id"], got[2]["updated_bugs"]) == (4, 3, 1, 1, 1, 1)
     assert got[3]["valid_lines"] == 1 and got[3]["file_name"] == "f3.csv"
+
+
+def test_jobs_start_from_a_csv_export(spark, sf_small, scratch):
+    """The export's rows as CSV give the same risk scores and quarantine as Parquet."""
+    folder = f"{scratch}/csv-start"
+    raw = spark.read.parquet(f"{sf_small}/bug_reports.parquet")
+    raw = raw.where("module is null or module not in ('NA', 'None', 'null')")
+    raw.toDF(*[CSV_HEADERS[c] for c in raw.columns]).write.csv(
+        f"{folder}/bug_reports.csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    raw.write.parquet(f"{folder}/parquet/bug_reports.parquet")
+    for job in (module_risk_scores, dataset_overview, version_quality):
+        assert rows_of(job(spark, folder).toPandas()) == rows_of(job(spark, f"{folder}/parquet").toPandas())

@@ -13,7 +13,7 @@ from bugscope.operators import risk as R
 from bugscope.operators.module_suggestion import described_bugs, suggest_modules
 from bugscope.plans.profile import SUMMARY_COLUMNS
 from bugscope.plans.text import suggest_bug_module
-from bugscope.plans.upload_pages import csv_upload_dashboard
+from bugscope.plans.upload_pages import csv_upload_dashboard, upload_tables
 from bugscope.schema import BUG_COLUMNS, BUG_SCHEMA, MODULE
 from tests.helpers import rows_of
 
@@ -41,6 +41,17 @@ def test_each_upload_is_analysed_by_itself(spark, sf_small):
                 assert abs(row.risk_score - scores[row.module]) <= 0.05 + 1e-9
 
 
+def test_uploads_without_modules_have_risk_levels(spark):
+    rows = [(1, "B1", "Login", "High"), (2, "B2", None, "Low")]
+    bugs = spark.createDataFrame(rows, "upload_id long, bug_id string, module string, severity string")
+    bugs = bugs.select("upload_id", *[F.col(f.name) if f.name in bugs.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                      for f in BUG_SCHEMA.fields])
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    upload_tables(bugs, out)
+    found = {(r.upload_id, r.risk_level): r.modules for r in spark.read.parquet(f"{out}/risk_level_counts").collect()}
+    assert len(found) == 6 and sum(found.values()) == 1 and not any(found[2, level] for level in R.RISK_LEVELS)
+
+
 def test_suggested_modules_beat_the_most_common_one(spark, data_root):
     found = suggest_bug_module(spark, f"{data_root}/sf0.01").toPandas()
     assert found["bug_id"].is_unique and found["confidence"].between(0, 1 + 1e-9).all()
