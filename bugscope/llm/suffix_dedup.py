@@ -30,6 +30,7 @@ BACK = LENGTH - COVER  # a string's cover position lies at most so far from its
 CHUNK = 1 << 15        # string starts looked at together
 SAMPLES_PER_BUCKET = 100_000
 HOT = 100_000          # occurrences from which a cover string is handled without gathering them
+MOST_FREQUENT = 50_000  # names at most that are sent to every task
 
 _BASE = 0x9E3779B97F4A7C15
 _UP = np.multiply.accumulate(np.r_[np.uint64(1), np.full(CHUNK + LENGTH, _BASE, np.uint64)])
@@ -229,9 +230,13 @@ def remove_repeats(docs: DataFrame, carried: list[str] | None = None, hot: int =
     if not counts.filter(f"n > {hot}").isEmpty():
         # Too many occurrences to sort together: name each string and count names, partly before the shuffle.
         named = marked(f"n > {hot}").mapInArrow(_names, "doc long, start long, name long, name2 long")
-        again = named.groupBy("name", "name2").agg(F.count("*").alias("n")).filter("n > 1")
-        spans = spans.union(named.join(again, ["name", "name2"], "left_semi")
-                            .select("doc", "start", F.col("start") + LENGTH))
+        again = scratch_table(named.groupBy("name", "name2").agg(F.count("*").alias("n")).filter("n > 1"), "names")
+        # Names with a share of all occurrences are few and sent to every task; the occurrences stay where they are.
+        often = F.col("n") * MOST_FREQUENT > (again.agg(F.sum("n")).first()[0] or 0)
+        frequent = F.broadcast(again.filter(often).select("name", "name2", F.lit(True).alias("frequent")))
+        marked_names = named.join(frequent, ["name", "name2"], "left")
+        others = marked_names.filter("frequent is null").join(again.filter(~often), ["name", "name2"], "left_semi")
+        spans = spans.union(marked_names.filter("frequent").union(others).select("doc", "start", F.col("start") + LENGTH))
     found = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
     return base.join(found, "doc", "left").mapInArrow(

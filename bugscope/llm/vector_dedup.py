@@ -122,12 +122,12 @@ def _compare(min_cosine: float):
         vectors = np.stack([np.frombuffer(v) for v in rows["vector"]])
         packed = np.stack([np.frombuffer(s, np.uint8) for s in rows["signs"]])
         signs = np.unpackbits(packed, axis=1, count=vectors.shape[1]) * 2.0 - 1
+        ids = rows["least_id"].to_numpy()
         links, root = links_in_cell(vectors, signs, rows["factor"].to_numpy(), np.stack(rows["buckets"]),
                                     int(rows["table"].iloc[0]), rows["part"].to_numpy(), rows["copies"].to_numpy(),
                                     min_cosine)
-        node = rows["node"].to_numpy()
         found = links > 0
-        return pd.DataFrame({"node": node[found], "links": links[found], "root": node[root[found]]})
+        return pd.DataFrame({"node": rows["node"][found], "links": links[found], "a": ids[found], "b": ids[root[found]]})
 
     return run
 
@@ -140,7 +140,8 @@ def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     (other rows linked directly) and ``component_id`` (the smallest id that links
     reach). Vectors that are null, zero, or hold a null, NaN or infinity, have no
     links, nor have rows without label or id, or vectors of different lengths.
-    Repeated rows are linked like different ones. Other columns are ignored. An empty table gives no rows.
+    Repeated rows are linked like different ones, and rows
+    that share an id share their group. Other columns are ignored. An empty table gives no rows.
     """
     key = F.unhex(F.md5(F.concat_ws(":", F.col("label").cast("string"), F.col("embedding").cast("string"))))
     takes_part = (is_sound("embedding") & F.exists("embedding", lambda x: x != 0)
@@ -164,17 +165,17 @@ def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     cells = F.transform(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1), lambda other: F.struct(
         F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
     dealt = (dealt.join(hot, bucket, "left").withColumn("part", part)
-             .select(*bucket, "node", "copies", "vector", "signs", "factor", "buckets", "part", F.inline(cells)))
+             .select(*bucket, "node", "least_id", "copies", "vector", "signs", "factor", "buckets", "part",
+                     F.inline(cells)))
     found = scratch_table(dealt.groupBy(*bucket, "low", "high").applyInPandas(
-        _compare(min_cosine), "node binary, links long, root binary"), "vector-links")
+        _compare(min_cosine), "node binary, links long, a long, b long"), "vector-links")
 
-    groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    named = nodes.select("node", "copies", "least_id").join(groups, "node", "left") \
-        .withColumn("component", F.coalesce("component", "node"))
-    smallest = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    # Groups are named by their smallest id, so no step needs to gather a group.
+    groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "least_id")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    results = (named.join(smallest, "component").join(links, "node", "left")
-               .select("node", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
+    results = (nodes.select("node", "copies", "least_id").join(groups, "least_id", "left").join(links, "node", "left")
+               .select("node", F.coalesce("component", "least_id").alias("component_id"),
+                       (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     return keyed.select("vec_id", "node").join(results, "node", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
 

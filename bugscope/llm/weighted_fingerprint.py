@@ -22,6 +22,7 @@ from bugscope.llm.common import read_documents
 SAMPLES = 64
 HEX_DIGITS = 4  # of each sample
 ROWS_PER_BLOCK = 5_000
+MOST_BLOCKS = 100_000  # beyond so many, blocks grow
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -81,30 +82,36 @@ def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
 
 
 def with_next(docs: DataFrame, order: str) -> DataFrame:
-    """Give each row a ``block`` in which the next row in ``order`` is also found.
+    """Give each row a ``block`` in which the next row in ``order``, a long, is also found.
 
     Rows are cut into blocks of neighbouring values; each block gets a copy of
     the next block's first row, marked ``guest``. The last block gets the first
-    row of all. So the text moves through one shuffle, and no block grows with
-    the table.
+    row of all. So the text moves through one shuffle. Where blocks start and what
+    they start with are two sorted lists of at most ``MOST_BLOCKS`` numbers, in
+    which every row looks up its place. Nulls come first.
     """
-    blocks = max(1, docs.count() // ROWS_PER_BLOCK)
-    steps = [i / blocks for i in range(1, blocks)]
-    cuts = sorted({*(docs.approxQuantile(order, steps, 0.1 / blocks) if steps else ())})
-    value = F.coalesce(F.col(order).cast("double"), F.lit(float("-inf")))
-    own = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= value)) if cuts else F.lit(0)
-    firsts = docs.select(own.alias("block"), F.col(order)).groupBy("block").agg(
-        F.min(F.struct(F.col(order).isNotNull(), order))[order].alias("first")).orderBy("block").collect()
-    # One entry per block: the first value of the block after it.
-    entries = [F.struct(F.lit(firsts[i - 1]["block"]).alias("block"), F.lit(True).alias("guest"),
-                        F.lit(row["first"]).cast(docs.schema[order].dataType).alias("first"))
-               for i, row in enumerate(firsts)]
-    if not entries:
-        return docs.withColumn("block", F.lit(0)).withColumn("guest", F.lit(False))
-    guests = F.transform(F.filter(F.array(*entries), lambda e: e["first"].eqNullSafe(F.col(order))),
-                         lambda e: F.struct(e["block"], e["guest"]))
-    places = F.concat(F.array(F.struct(own.alias("block"), F.lit(False).alias("guest"))), guests)
-    return docs.withColumn("place_", F.explode(places)).select(*docs.columns, "place_.*")
+    value = F.coalesce(F.col(order), F.lit(-2**63))
+    blocks = min(MOST_BLOCKS, max(1, docs.count() // ROWS_PER_BLOCK))
+    steps = F.lit([i / blocks for i in range(1, blocks)] or [0.5])
+    found = docs.agg(F.percentile_approx(value, steps, F.lit(20 * blocks))).first()[0] or []
+    cuts = np.unique(np.array(found if blocks > 1 else [], np.int64))
+
+    @F.pandas_udf("int")
+    def block_of(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, values.to_numpy(), side="right"))
+
+    rows = docs.select(block_of(value).alias("block"), value.alias("value")).groupBy("block").agg(
+        F.min("value").alias("first")).orderBy("block").toPandas()
+    firsts, hosts = rows["first"].to_numpy(np.int64), np.roll(rows["block"].to_numpy(np.int64), 1)
+
+    @F.pandas_udf("array<int>")
+    def places(values: pd.Series) -> pd.Series:
+        own = np.searchsorted(cuts, values.to_numpy(), side="right")
+        at = np.searchsorted(firsts, values.to_numpy()).clip(max=len(firsts) - 1)
+        starts = firsts[at] == values.to_numpy()
+        return pd.Series([[a, b] if c else [a] for a, b, c in zip(own, hosts[at], starts, strict=True)], dtype=object)
+
+    return docs.select("*", F.posexplode(places(value)).alias("guest", "block")).withColumn("guest", F.col("guest") > 0)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

@@ -172,7 +172,9 @@ def test_repeated_rows_share_their_copies(spark):
     assert found == {"a": pytest.approx(2000 * 5 / 7, abs=1), "b": pytest.approx(2000 * 2 / 7, abs=1)}
 
 
-def test_fingerprints_estimate_likeness(docs, none):
+@pytest.mark.parametrize("block", [2, 5000])
+def test_fingerprints_estimate_likeness(docs, none, monkeypatch, block):
+    monkeypatch.setattr(weighted_fingerprint, "ROWS_PER_BLOCK", block)
     texts = [(r.doc_id, r.text or "") for r in docs.filter("doc_id is not null").distinct().orderBy("doc_id").collect()]
     found = weighted_fingerprint.fingerprint_documents(docs.filter("doc_id is not null").distinct()).toPandas()
     found = found.set_index("doc_id")
@@ -266,10 +268,21 @@ def test_toxicity_on_held_out_documents(spark, docs, none):
     rows = _labelled(spark)
     chain = toxicity.corpus_chain(rows.filter("doc_id < 300"), rows.select("doc_id", "toxic"))
     found = toxicity.score_documents(rows.filter("doc_id >= 300"), chain)
-    assert found.filter("rejected != (toxic = 1)").count() <= 2
-    assert toxicity.score_documents(docs, chain).filter("p_toxic is null").count() == 0
+    assert found.filter("toxicity.rejected != (toxic = 1)").count() <= 2
+    clashing = docs.withColumns({"p_toxic": F.lit(1), "rejected": F.lit("x"), "p_kind_1": F.lit(None)})
+    scored = toxicity.score_documents(clashing, chain)
+    assert scored.filter("toxicity.p_toxic is null or rejected != 'x' or p_toxic != 1").count() == 0
     assert toxicity.corpus_chain(none, rows) is None
-    assert toxicity.score_documents(docs, None).filter("rejected").count() == 0
+    assert toxicity.score_documents(docs, None).filter("toxicity.rejected").count() == 0
+
+
+def test_kinds_are_terms_that_come_together():
+    marked = np.zeros((40, 6), np.float32)
+    marked[:20, :3] = np.random.default_rng(0).integers(0, 2, (20, 3))
+    marked[15:, 3:] = np.random.default_rng(1).integers(0, 2, (25, 3))
+    found = toxicity.kinds_of(marked, 2)
+    assert {tuple(found[:, 0]), tuple(found[:, 1])} == {tuple(marked[:, :3].any(1)), tuple(marked[:, 3:].any(1))}
+    assert toxicity.kinds_of(np.zeros((3, 0), np.float32), 2).tolist() == [[0, 0]] * 3
 
 
 def test_quality_on_held_out_documents(spark, docs, none):
