@@ -25,7 +25,7 @@ from bugscope.workspace import scratch_table
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models, trained on the labelled ones, accept."""
     chain = corpus_chain(docs, read_table(spark, sf_dir, "labels"))
-    return score_documents(docs, chain).filter(~F.col("rejected")).select(*docs.columns)
+    return score_documents(docs, chain).filter("not toxicity.rejected").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
