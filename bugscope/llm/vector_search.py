@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +21,9 @@ from bugscope.sources.catalog import read_table
 
 TOP_K = 5
 PIVOTS = 32
-QUERY_BLOCK = 5_000  # queries sent to every task at a time
-STEP = 64            # candidates a query evaluates between two looks at its bound
+QUERY_BLOCK = 5_000       # queries that a task answers
+CANDIDATE_BLOCK = 10_000  # from so many vectors
+STEP = 64                 # candidates a query evaluates between two looks at its bound
 
 
 def _matrix(lists: list, width: int) -> np.ndarray:
@@ -66,7 +67,7 @@ def top_of_batch(query: np.ndarray, to_pivots: np.ndarray, own_id: int, ids: np.
 
 
 def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = TOP_K,
-                    query_block: int = QUERY_BLOCK) -> DataFrame:
+                    query_block: int = QUERY_BLOCK, candidate_block: int = CANDIDATE_BLOCK) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each query.
 
     Both tables hold ``vec_id`` and ``vector`` (integers). A query never finds
@@ -74,37 +75,32 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = TOP_K,
     to the smaller id. Repeated rows of either table count once. Vectors
     shorter than the longest end in zeros. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
-    spark = vectors.sparkSession
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     both = vectors.select("vector").union(queries.select("vector"))
     shape = both.agg(F.max(F.size("vector")).alias("width"), F.max(square).alias("norm")).first()
     width, norm = shape["width"] or 0, shape["norm"] or 0.0
     picked = vectors.select(F.xxhash64("vec_id").alias("at"), "vector").orderBy("at").limit(PIVOTS).collect()
     table = PivotTable(_matrix([r["vector"] for r in picked], width), norm)
-    blocks = max(1, math.ceil(queries.count() / query_block))
-    found = None
-    for number in range(blocks):
-        rows = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).collect()
-        asked = spark.sparkContext.broadcast(
-            ([r["vec_id"] for r in rows], _matrix([r["vector"] for r in rows], width)))
-
-        def search(batches, asked=asked):
-            names, wanted = asked.value
-            to_pivots, best = table.of(wanted), [[] for _ in names]
-            for batch in batches:
-                ids = np.array(batch.column(0).to_pylist(), np.int64)
-                candidates = _matrix(batch.column(1).to_pylist(), width)
-                distances = table.of(candidates)
-                for i, name in enumerate(names):
-                    best[i] = top_of_batch(wanted[i], to_pivots[i], name, ids, candidates, distances, norm,
-                                           best[i], k)
-            hits = [(name, i, -s) for name, some in zip(names, best, strict=True) for s, i in some]
-            columns = zip(*hits, strict=True) if hits else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                             names=["query_id", "vec_id", "score"])
-
-        part = vectors.select("vec_id", "vector").mapInArrow(search, "query_id long, vec_id long, score long")
-        found = part if found is None else found.union(part)
+
+    def search(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        wanted, candidates = _matrix(asked["vector"], width), _matrix(found["vector"], width)
+        to_pivots, distances = table.of(wanted), table.of(candidates)
+        ids, hits = found["vec_id"].to_numpy(np.int64), []
+        for name, query, near in zip(asked["vec_id"].tolist(), wanted, to_pivots, strict=True):
+            best = top_of_batch(query, near, name, ids, candidates, distances, norm, [], k)
+            hits += [(name, i, -s) for s, i in best]
+        return pd.DataFrame(hits, columns=["query_id", "vec_id", "score"], dtype=np.int64)
+
+    # Every block of queries meets every block of candidates in a task of its own.
+    row = F.xxhash64("vec_id", "vector")
+    query_blocks = max(1, math.ceil(queries.count() / query_block))
+    blocks = max(1, math.ceil(vectors.count() / candidate_block))
+    asked = queries.select("vec_id", "vector", F.pmod(row, F.lit(query_blocks)).cast("int").alias("asked"),
+                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    candidates = vectors.select("vec_id", "vector", F.pmod(row, F.lit(blocks)).cast("int").alias("block"),
+                                F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("asked"))
+    found = asked.groupBy("asked", "block").cogroup(candidates.groupBy("asked", "block")).applyInPandas(
+        search, "query_id long, vec_id long, score long")
     ranks = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.distinct().withColumn("rank", ranks).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

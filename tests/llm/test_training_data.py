@@ -198,7 +198,8 @@ def test_vector_search_equals_brute_force(spark, block):
     vectors = whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id")
     known = {r.vec_id: np.array(r.vector or [0] * 8) for r in vectors.collect()}
     assert sorted(known) == [*range(400), 403, 405]
-    found = vector_search.nearest_vectors(vectors.filter("vec_id % 50 = 0"), vectors, query_block=block).collect()
+    found = vector_search.nearest_vectors(vectors.filter("vec_id % 50 = 0"), vectors, query_block=block,
+                                          candidate_block=20 * block).collect()
     for q in range(0, 400, 50):
         best = sorted((-int(v @ known[q]), i) for i, v in known.items() if i != q)[:5]
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == best
@@ -209,6 +210,8 @@ def test_repeated_vectors_take_one_place(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").coalesce(1)
     found = vector_search.nearest_vectors(vectors.filter("vec_id = 0"), vectors).orderBy("rank").collect()
     assert [(r.rank, r.vec_id, r.score) for r in found] == [(i, 10 - i, 20 - 2 * i) for i in range(1, 6)]
+    assert vector_search.nearest_vectors(vectors.limit(0), vectors).count() == 0
+    assert vector_search.nearest_vectors(vectors, vectors.limit(0)).count() == 0
 
 
 def test_licences_survive_other_spellings(spark):
