@@ -83,6 +83,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = TOP_K,
     table = PivotTable(_matrix([r["vector"] for r in picked], width), norm)
 
     def search(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        if not len(found):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
         wanted, candidates = _matrix(asked["vector"], width), _matrix(found["vector"], width)
         to_pivots, distances = table.of(wanted), table.of(candidates)
         ids, hits = found["vec_id"].to_numpy(np.int64), []
