@@ -13,6 +13,7 @@ from bugscope.streaming.snapshots import FILES_PER_BATCH, completed_batches, str
 from bugscope.workspace import COMPLETE_MARK, complete_attempts, new_attempt, touch
 
 REQUESTED_AT = "requested_at"
+PERIOD_SECONDS = 30 * 86_400
 PROBABILITIES = ["p_open", "p_fixed", "p_reopened"]
 RESULT = f"{REQUEST_ID} long, predicted_status string, p_open double, p_fixed double, p_reopened double, reason string"
 
@@ -20,9 +21,9 @@ RESULT = f"{REQUEST_ID} long, predicted_status string, p_open double, p_fixed do
 def score_stream(requests: DataFrame, model: StatusModel, state_dir: str) -> None:
     """Score every request available now once, and set aside those that can't be scored.
 
-    Copies of a request share its id and time. Results are stored by day of
-    request, so a batch finds out which of its requests were answered before by
-    looking at the results of its own days alone. The stream holds no state that
+    Copies of a request share its id and time. Results are stored by period
+    of request, so a batch finds out which of its requests were answered before by
+    looking at the results of its own periods alone. The stream holds no state that
     grows, and a request may come as late as it likes.
     """
     spark = requests.sparkSession
@@ -31,20 +32,20 @@ def score_stream(requests: DataFrame, model: StatusModel, state_dir: str) -> Non
         folder = f"{state_dir}/batches/{epoch:012d}"
         if complete_attempts(spark, folder):
             return
-        day = F.floor(F.unix_seconds(REQUESTED_AT) / 86_400)  # in any session's time zone
-        new = batch.dropDuplicates([REQUEST_ID]).withColumn("day", day).persist()
-        days = [r["day"] for r in new.select("day").distinct().collect()]
+        period = F.floor(F.unix_seconds(REQUESTED_AT) / PERIOD_SECONDS)  # the same in any time zone
+        new = batch.dropDuplicates([REQUEST_ID]).withColumn("period", period).persist()
+        periods = [r["period"] for r in new.select("period").distinct().collect()]
         known = answered(spark, state_dir)
-        if known is not None and days:
-            new_rows = new.join(known.where(F.col("day").isin(days)).select(REQUEST_ID), REQUEST_ID, "left_anti")
+        if known is not None and periods:
+            new_rows = new.join(known.where(F.col("period").isin(periods)).select(REQUEST_ID), REQUEST_ID, "left_anti")
         else:
             new_rows = new
         checked = new_rows.withColumn("reason", request_problems(new_rows, model.codes))
-        scored = model.predict(checked.where(F.col("reason").isNull()).select(REQUEST_ID, "day", "reason", *MODEL_FEATURES))
+        scored = model.predict(checked.where(F.col("reason").isNull()).select(REQUEST_ID, "period", "reason", *MODEL_FEATURES))
         attempt = new_attempt(folder)
         (scored.drop(*MODEL_FEATURES)
-         .unionByName(checked.where(F.col("reason").isNotNull()).select(REQUEST_ID, "day", "reason"), allowMissingColumns=True)
-         .write.mode("errorifexists").partitionBy("day").parquet(attempt))
+         .unionByName(checked.where(F.col("reason").isNotNull()).select(REQUEST_ID, "period", "reason"), allowMissingColumns=True)
+         .hint("rebalance", "period").write.mode("errorifexists").partitionBy("period").parquet(attempt))
         new.unpersist()
         touch(spark, f"{attempt}/{COMPLETE_MARK}")
 
@@ -55,7 +56,7 @@ def score_stream(requests: DataFrame, model: StatusModel, state_dir: str) -> Non
 
 def answered(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """All requests answered so far, with their prediction or the reason for having none."""
-    tables = [spark.read.schema(f"{RESULT}, day long").parquet(path) for path in completed_batches(spark, state_dir)]
+    tables = [spark.read.schema(f"{RESULT}, period long").parquet(path) for path in completed_batches(spark, state_dir)]
     found = None
     for table in tables:
         found = table if found is None else found.union(table)
