@@ -2,7 +2,7 @@
 
 Profiles a bug-report export, summarises defects by module, severity, status
 and version, scores module risk and release quality, flags reappearing bugs,
-ranks testing priorities, predicts bug status with MLlib tree ensembles, and
+ranks testing priorities, predicts bug status with tree ensembles, and
 finds keywords and clusters in bug descriptions.
 
 Layout:
