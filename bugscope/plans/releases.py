@@ -11,6 +11,7 @@ from bugscope.operators import releases as V
 from bugscope.operators import risk as R
 from bugscope.operators.current import current_bugs as _current
 from bugscope.operators.current import with_descriptions
+from bugscope.operators.forecast import release_bug_forecast as _forecast
 from bugscope.plans.common import CURRENT_BUGS_SQL, LOADED_BUGS_SQL, loaded_bugs
 from bugscope.plans.risk import RISK_CTE
 from bugscope.schema import OCCURRENCES
@@ -45,6 +46,11 @@ def reappearing_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("position", *Q.REAPPEARING_COLUMNS)
 
 
+def release_bug_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-severity bugs to expect per release and module, next to those that came."""
+    return _forecast(loaded_bugs(spark, data_dir), read_app_releases(spark, data_dir))
+
+
 def facts_from(bugs: DataFrame) -> DataFrame:
     """insight_facts over an already loaded bug table.
 
