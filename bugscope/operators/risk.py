@@ -22,6 +22,19 @@ MODULE_STATS_COLUMNS = ["module", "total_bugs", "total_occurrences", "avg_severi
 RISK_COLUMNS = MODULE_STATS_COLUMNS + ["risk_score", "risk_level", "rank"]
 
 
+def module_measures() -> dict[str, Column]:
+    """What ``module_stats`` aggregates, by column name."""
+    return {"total_bugs": F.count(BUG_ID),
+            "total_occurrences": F.coalesce(F.sum(OCCURRENCES), F.lit(0)).cast("bigint"),
+            "avg_severity": F.avg(severity_weight(SEVERITY)),
+            "reopened_count": F.count_if(F.col(STATUS) == "Reopened"),
+            "avg_fix_time": F.avg(FIX_DAYS)}
+
+
+def with_reopen_rate(stats: DataFrame) -> DataFrame:
+    return stats.withColumn("reopen_rate", safe_ratio(F.col("reopened_count"), F.col("total_bugs")))
+
+
 def module_stats(bugs: DataFrame, by: Sequence[str] = (),
                  extra: Sequence[Column] = ()) -> DataFrame:
     """Per module (and per ``by`` columns): counts, sums and means of the bug rows.
@@ -37,13 +50,8 @@ def module_stats(bugs: DataFrame, by: Sequence[str] = (),
         keep = keep & F.col(k).isNotNull()
     stats = (bugs.where(keep)
              .groupBy(*keys)
-             .agg(F.count(BUG_ID).alias("total_bugs"),
-                  F.coalesce(F.sum(OCCURRENCES), F.lit(0)).cast("bigint").alias("total_occurrences"),
-                  F.avg(severity_weight(SEVERITY)).alias("avg_severity"),
-                  F.count_if(F.col(STATUS) == "Reopened").alias("reopened_count"),
-                  F.avg(FIX_DAYS).alias("avg_fix_time"),
-                  *extra))
-    return stats.withColumn("reopen_rate", safe_ratio(F.col("reopened_count"), F.col("total_bugs")))
+             .agg(*[c.alias(name) for name, c in module_measures().items()], *extra))
+    return with_reopen_rate(stats)
 
 
 def with_group_range(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bugscope.operators import explore as X
 from bugscope.operators import insights as I
@@ -14,8 +15,9 @@ from bugscope.operators.current import with_descriptions
 from bugscope.operators.forecast import release_bug_forecast as _forecast
 from bugscope.plans.common import CURRENT_BUGS_SQL, LOADED_BUGS_SQL, loaded_bugs
 from bugscope.plans.risk import RISK_CTE
-from bugscope.schema import OCCURRENCES
+from bugscope.schema import APP_VERSION, MODULE, OCCURRENCES, SEVERITY, STATUS
 from bugscope.sources.catalog import read_app_releases
+from bugscope.workspace import cut_lineage
 
 
 def version_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +56,20 @@ def release_bug_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def facts_from(bugs: DataFrame) -> DataFrame:
     """insight_facts over an already loaded bug table.
 
-    Each of the module, version and current-bug tables is read by a single
-    aggregation; the backlog counts feed both the KPIs and the row count.
+    One aggregation counts rows by module, by version and as a whole; every task sums
+    them up before the shuffle. Only the top bug needs a second pass.
     """
-    counts = X.backlog_counts(bugs)
+    total = {"open_bugs": F.count_if(F.col(STATUS) == "Open"), "high_rows": F.count_if(F.col(SEVERITY) == "High"),
+             "rows": F.count("*")}
+    measures = R.module_measures() | V.version_measures() | total
+    levels = cut_lineage(bugs.groupingSets([[MODULE], [APP_VERSION], []], MODULE, APP_VERSION).agg(
+        F.grouping(MODULE).alias("all_modules"), F.grouping(APP_VERSION).alias("all_versions"),
+        *[c.alias(name) for name, c in measures.items()]))
+    by_module = R.with_reopen_rate(levels.where(f"all_modules = 0 and {MODULE} is not null"))
+    by_version = levels.where(f"all_versions = 0 and {APP_VERSION} is not null")
+    counts = levels.where("all_modules = 1 and all_versions = 1")
     return I.insight_facts(
-        R.module_risk_scores(bugs), V.version_quality(bugs), _current(bugs, description=False),
+        R.score_risk(by_module), V.quality_from_stats(by_version), _current(bugs, description=False),
         X.finish_backlog(counts), counts.select("rows"))
 
 
