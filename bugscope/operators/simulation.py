@@ -12,6 +12,7 @@ from bugscope.workspace import cut_lineage
 
 FIRST_NUMBER = 1000
 REPORTING_DAYS = 90
+MODULES_TO_BROADCAST = 100_000  # profiles of so many modules take about 10 MB
 OCCURRENCE_RANGE = {"Low": (1, 5), "Medium": (3, 15), "High": (8, 40)}
 # Tenths of days until a fix; bugs that aren't fixed have been open for longer.
 FIX_TENTHS = {"Low": (10, 70), "Medium": (30, 140), "High": (70, 300)}
@@ -68,6 +69,8 @@ def simulate_bug_export(bugs: DataFrame, releases: DataFrame, seed: int = 42) ->
         F.sum("n").alias("module_rows"),
         *[F.sum(F.when(F.col(column) == v, F.col("n")).otherwise(0)).alias(f"{column}_{v}")
           for column, values in ((SEVERITY, severities), (STATUS, STATUSES)) for v in values])
+    if profiles.count() <= MODULES_TO_BROADCAST:  # else the rows are shuffled by module
+        profiles = F.broadcast(profiles)
 
     # Equal keys mean equal modules and descriptions, so their order doesn't matter.
     keyed = source.select(MODULE, DESCRIPTION, F.struct(
