@@ -57,3 +57,14 @@ def test_metrics_fixture(spark):
     assert rep["accuracy"]["f1"] == 0.75 and rep["accuracy"]["support"] == 4
     cm = M.confusion_matrix(pairs).collect()
     assert len(cm) == 9 and sum(1 for r in cm if r["rows"] == 0) == 6
+
+
+def test_terms_of_unique_keys_are_counted_in_place(spark, capsys):
+    docs = spark.createDataFrame([(1, "tax tax tax rate"), (2, ""), (3, None), (4, "rate")], "doc_id long, text string")
+    counted = T.term_counts(docs, "doc_id", "text", unique_keys=True)
+    assert sorted(map(tuple, counted.collect())) == [
+        (1, "rate", 1), (1, "tax", 3), (1, "tax rate", 1), (1, "tax tax", 2), (4, "rate", 1)]
+    counted.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    twice = T.term_counts(docs.union(docs), "doc_id", "text").where("doc_id = 1 and term = 'tax'").collect()
+    assert [r["count"] for r in twice] == [6]
