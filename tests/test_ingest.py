@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from bugscope.plans import ingest
 from bugscope.plans.ingest import parse_uploads, quarantine_of
 from bugscope.plans.profile import dataset_overview
 from bugscope.plans.releases import version_quality
@@ -130,3 +131,12 @@ def test_jobs_start_from_a_csv_export(spark, sf_small, scratch):
     raw.write.parquet(f"{folder}/parquet/bug_reports.parquet")
     for job in (module_risk_scores, dataset_overview, version_quality):
         assert rows_of(job(spark, folder).toPandas()) == rows_of(job(spark, f"{folder}/parquet").toPandas())
+
+
+def test_much_uploaded_text_is_split_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "TEXT_PER_TASK", 1_000)
+    uploads = spark.range(50).selectExpr(
+        "id as upload_id", "timestamp'2025-01-01' as uploaded_at", "'Bug ID\n' || repeat('B1\n', 100) as content")
+    lines = ingest.parse_uploads(uploads)
+    assert lines.rdd.getNumPartitions() == 16
+    assert lines.count() == 5_000
