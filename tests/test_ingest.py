@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from glob import glob
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from bugscope.plans.ingest import parse_uploads, quarantine_of
 from bugscope.plans.profile import dataset_overview
 from bugscope.plans.releases import version_quality
 from bugscope.plans.risk import module_risk_scores
-from bugscope.schema import CSV_HEADERS
+from bugscope.schema import BUG_SCHEMA, CSV_HEADERS
 from bugscope.sources import uploads as U
 from bugscope.sources.bug_export import load_bug_table
 from bugscope.sources.csv_io import read_bugs_csv, write_bugs_csv
@@ -140,3 +141,12 @@ def test_much_uploaded_text_is_split_by_more_tasks(spark, monkeypatch):
     lines = ingest.parse_uploads(uploads)
     assert lines.rdd.getNumPartitions() == 16
     assert lines.count() == 5_000
+
+
+def test_exported_files_are_small_enough_for_one_task_each(spark, scratch):
+    bugs = spark.range(200_001).coalesce(1).select(
+        F.col("id").cast("string").alias("bug_id"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in BUG_SCHEMA.fields if f.name != "bug_id"])
+    write_bugs_csv(bugs, f"{scratch}/small-files")
+    assert len(glob(f"{scratch}/small-files/part-*.csv")) == 3
+    assert read_bugs_csv(spark, f"{scratch}/small-files").agg(F.count_distinct("bug_id")).first()[0] == 200_001
