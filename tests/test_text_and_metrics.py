@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from bugscope.operators import metrics as M
 from bugscope.operators import text as T
@@ -68,3 +69,18 @@ def test_terms_of_unique_keys_are_counted_in_place(spark, capsys):
     assert "Exchange" not in capsys.readouterr().out
     twice = T.term_counts(docs.union(docs), "doc_id", "text").where("doc_id = 1 and term = 'tax'").collect()
     assert [r["count"] for r in twice] == [6]
+
+
+def test_terms_counted_in_batches_equal_terms_counted_by_row(spark):
+    # Made-up texts with accents, signs outside ASCII, stop words, single letters and repeats.
+    texts = ["Café-crème: CAFÉ crème, the café", "a b login_page login_page x", "", "İstanbul — naïve “login” ΟΔΟΣ",
+             "login\tfails\nlogin fails; login!", "don't won't stop", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(2)
+    by_row = T.term_counts(docs, "doc_id", "text").groupBy("term").agg(
+        F.sum("count").alias("total"), F.count("*").alias("doc_freq")).collect()
+    vocab = T.vocabulary(docs, "doc_id", "text")
+    assert {(r["term"], r["total"], r["doc_freq"]) for r in vocab.collect()} == {tuple(r) for r in by_row}
+    top = T.top_terms_of_vectors(T.tfidf_vectors(docs, vocab, "doc_id", "text"), vocab).collect()
+    want = T.top_terms(T.tfidf(T.tfidf_vectors(docs, vocab, "doc_id", "text"), vocab, "doc_id")).collect()
+    assert [r["term"] for r in top] == [r["term"] for r in want]
+    assert [r["score"] for r in top] == pytest.approx([r["score"] for r in want], abs=1e-12)
