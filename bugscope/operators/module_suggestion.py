@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bugscope.functions.text import ENGLISH_STOP_WORDS, terms, tokens
 from bugscope.schema import BUG_ID, DESCRIPTION, MODULE
+from bugscope.workspace import scratch_table
 
 FOLDS = 3
 FEATURES = 1 << 12  # hashed terms; a model holds one number for each of them and each module
@@ -34,12 +35,13 @@ def suggest_modules(described: DataFrame, folds: int = FOLDS) -> DataFrame:
     from a naive Bayes model of the words and word pairs of the other folds'
     bugs, so no bug's own module decides its suggestion. A text without words
     gets the most common module. If the other folds have no filed module, both
-    columns are null. The table is read several times, so pass a stored one.
+    columns are null. Terms are found once and stored, as every fold's model reads them.
     """
-    counted = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features").transform(
+    counted = scratch_table(HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features").transform(
         described.withColumn("words", tokens(F.col(DESCRIPTION), ENGLISH_STOP_WORDS))
         .withColumn("terms", terms(F.col("words")))
         .withColumn("fold", F.pmod(F.xxhash64(BUG_ID), F.lit(folds))))
+        .select(BUG_ID, "filed_module", "fold", "features"), "modules")
     parts = []
     for fold in range(folds):
         own = counted.where(F.col("fold") == fold)

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from bugscope.operators import explore as X
+from bugscope.operators import module_suggestion
 from bugscope.operators import profile as P
 from bugscope.operators import releases as V
 from bugscope.operators import risk as R
@@ -74,3 +75,12 @@ def test_suggestions_for_few_and_no_bugs(spark):
     unfiled = suggest_modules(described_bugs(few.where("bug_id = 'B90'"))).collect()
     assert [r["suggested_module"] for r in unfiled] == [None]
     assert suggest_modules(described_bugs(few.limit(0))).count() == 0
+
+
+def test_terms_are_found_once_for_all_folds(spark, monkeypatch):
+    stored, keep = [], module_suggestion.scratch_table
+    monkeypatch.setattr(module_suggestion, "scratch_table", lambda df, job: stored.append(df.columns) or keep(df, job))
+    bugs = spark.createDataFrame([(f"B{i}", f"login page {i}", "Login") for i in range(9)],
+                                 "bug_id string, bug_description string, filed_module string")
+    assert suggest_modules(bugs).count() == 9
+    assert stored == [["bug_id", "filed_module", "fold", "features"]]
